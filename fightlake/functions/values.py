@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fightlake.functions.text import UNICODE_WS_CLASS, strip_ascii, strip_unicode
+from fightlake.functions.text import strip_ascii, strip_unicode
 
 # English month names and their three-letter abbreviations, lower case.
 MONTHS = {
@@ -35,7 +35,10 @@ MONTHS = {
     "dec": 12,
 }
 
-_MONTH_MAP = F.create_map(*[x for k, v in MONTHS.items() for x in (F.lit(k), F.lit(v))])
+
+def _month_map() -> Column:
+    return F.create_map(*[x for k, v in MONTHS.items() for x in (F.lit(k), F.lit(v))])
+
 
 _NAMED_DATE = r"^([A-Za-z]+) ([0-9]{1,2}), ([0-9]{4})$"
 _ISO_DATE = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})$"
@@ -49,7 +52,7 @@ def parse_event_date(col: Column) -> Column:
     names ignore case. Impossible dates and any other text give NULL.
     """
     s = strip_ascii(col)
-    month = F.try_element_at(_MONTH_MAP, F.lower(F.regexp_extract(s, _NAMED_DATE, 1)))
+    month = F.try_element_at(_month_map(), F.lower(F.regexp_extract(s, _NAMED_DATE, 1)))
     named = F.try_make_timestamp_ntz(
         F.regexp_extract(s, _NAMED_DATE, 3).try_cast("int"),
         month,
@@ -110,18 +113,6 @@ def strike_attempted(col: Column) -> Column:
     return F.when(s.rlike(_STRIKES), F.regexp_extract(s, _STRIKES, 2).try_cast("bigint"))
 
 
-def round_lengths(time_format: Column) -> Column:
-    """Round lengths in minutes from a round scheme such as '3 Rnd (5-5-5)'.
-
-    The '-'-separated integers inside the first parentheses; an empty array
-    when there is no such list.
-    """
-    inner = F.regexp_extract(time_format, r"\(([0-9]+(?:-[0-9]+)*)\)", 1)
-    return F.when(inner == "", F.array().cast("array<bigint>")).otherwise(
-        F.transform(F.split(inner, "-"), lambda x: x.try_cast("bigint"))
-    )
-
-
 def utc_day(ts: Column) -> Column:
     """Calendar date of an instant in UTC, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / F.lit(86400)).cast("int"))
@@ -130,16 +121,3 @@ def utc_day(ts: Column) -> Column:
 def utc_hour_start(ts: Column) -> Column:
     """Start of the UTC hour holding an instant."""
     return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / F.lit(3600)) * F.lit(3600))
-
-
-__all__ = [
-    "MONTHS",
-    "parse_event_date",
-    "clock_seconds",
-    "strike_landed",
-    "strike_attempted",
-    "round_lengths",
-    "utc_day",
-    "utc_hour_start",
-    "UNICODE_WS_CLASS",
-]

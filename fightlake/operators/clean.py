@@ -7,6 +7,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+
+from fightlake.functions import sqlrules as Q
+from fightlake.sources.tables import EXPORT_COLUMNS
 from pyspark.sql import types as T
 
 from fightlake.functions.text import (
@@ -152,3 +155,51 @@ def drop_duplicate_rows(df: DataFrame) -> DataFrame:
     the shuffle.
     """
     return df.dropDuplicates()
+
+
+# -- reference SQL (DuckDB, over a view named fight_stats_raw) ----------------
+
+
+NULLIFY_TOKENS_SQL = "SELECT " + ", ".join(f"{Q.nullify(c)} AS {c}" for c in EXPORT_COLUMNS) + " FROM fight_stats_raw"
+
+STRIP_TEXT_SQL = "SELECT " + ", ".join(f"{Q.strip_u(c)} AS {c}" for c in EXPORT_COLUMNS) + " FROM fight_stats_raw"
+
+
+def _apply_types_column(c: str) -> str:
+    v = Q.nullify(c)
+    if c == "date":
+        return f"{Q.event_date(v)} AS date"
+    if c == "round":
+        return f"{Q.parse_count(v)} AS round"
+    return f"{v} AS {c}"
+
+
+APPLY_TYPES_SQL = "SELECT " + ", ".join(_apply_types_column(c) for c in EXPORT_COLUMNS) + " FROM fight_stats_raw"
+
+
+def _infer_sql(table: str, columns: list[str]) -> str:
+    parts = []
+    for i, c in enumerate(columns):
+        v = Q.nullify(c)
+        s = Q.strip_a("v")
+        parts.append(
+            f"SELECT '{table}' AS table_name, '{c}' AS column_name, {i + 1} AS position, "
+            f"CASE WHEN count(v) = 0 THEN 'double' "
+            f"WHEN count(v) = count(*) AND count_if(NOT regexp_full_match({s}, '[+-]?[0-9]+')) = 0 THEN 'bigint' "
+            rf"WHEN count_if(v IS NOT NULL AND NOT regexp_full_match({s}, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')) = 0 "
+            f"THEN 'double' ELSE 'string' END AS dtype, count(v) AS non_null, count(*) AS rows "
+            f"FROM (SELECT {v} AS v FROM {table})"
+        )
+    return " UNION ALL ".join(parts)
+
+
+INFER_TYPES_SQL = (
+    "SELECT column_name, dtype AS inferred_type, non_null, dtype <> 'string' AS numeric FROM ("
+    + _infer_sql("fight_stats_raw", EXPORT_COLUMNS)
+    + ")"
+)
+
+PROFILE_RAW_SQL = _infer_sql("fight_stats_raw", EXPORT_COLUMNS) + " UNION ALL " + _infer_sql("event_link_rows", ["event_link"])
+
+# A CSV round trip keeps every value except empty text, which reads back NULL.
+NULLIFY_EMPTY_SQL = "SELECT " + ", ".join(f"NULLIF({c}, '') AS {c}" for c in EXPORT_COLUMNS) + " FROM fight_stats_raw"

@@ -13,10 +13,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fightlake.functions import sqlrules as Q
+
 from fightlake.functions.text import strip_unicode
 from fightlake.functions.urls import url_key
 from fightlake.functions.values import strike_attempted, strike_landed
 
+from fightlake.plans.wrangle import WRANGLE_FIGHTS_SQL
+
 RESULTS = {"W": "wins", "L": "losses", "D": "draws", "NC": "no_contests"}
 
 
@@ -245,3 +249,80 @@ def fight_link_conflicts(cleaned: DataFrame) -> DataFrame:
     """Fights whose cleaned rows still disagree, naming the differing columns."""
     keyed = cleaned.withColumn("url_key", fight_key())
     return differing_columns(keyed, "url_key", cleaned.columns).filter(F.col("rows") >= 2)
+
+
+# -- reference SQL (DuckDB, over a view named fight_stats_raw) ----------------
+
+_WRANGLED = f"WITH wrangled AS ({WRANGLE_FIGHTS_SQL})"
+_KEY = Q.url_key("fight_link")
+_SIDES = " UNION ALL ".join(
+    f"SELECT {Q.name(f'name_{i}')} AS name, {_KEY} AS k, {Q.strip_u(f'win_loss_{i}')} AS r, date, {i} AS pos, sig_str_{i} AS sig_str FROM wrangled"
+    for i in (1, 2)
+)
+
+FIGHTER_RECORDS_SQL = (
+    f"{_WRANGLED}, a AS ({_SIDES}) SELECT name, count(DISTINCT k) AS fights, "
+    + ", ".join(f"count(DISTINCT CASE WHEN r = '{k}' THEN k END) AS {v}" for k, v in RESULTS.items())
+    + ", min(date) AS first_date, max(date) AS last_date FROM a WHERE name IS NOT NULL GROUP BY name"
+)
+
+REFEREE_WORKLOAD_SQL = (
+    f"{_WRANGLED}, r AS (SELECT {Q.name('referee')} AS referee, {_KEY} AS k, date, {Q.strip_u('location')} AS loc FROM wrangled) "
+    "SELECT referee, count(DISTINCT k) AS fights, count(DISTINCT CASE WHEN date IS NOT NULL THEN {'d': date, 'l': loc} END) AS events, "
+    "min(date) AS first_date, max(date) AS last_date FROM r WHERE referee IS NOT NULL GROUP BY referee"
+)
+
+METHOD_BREAKDOWN_SQL = (
+    f"{_WRANGLED}, m AS (SELECT CAST(year(date) AS INTEGER) AS year, {Q.strip_u('method')} AS method, {_KEY} AS k FROM wrangled), "
+    "per AS (SELECT year, method, count(DISTINCT k) AS fights FROM m GROUP BY year, method), "
+    "yr AS (SELECT year, count(DISTINCT k) AS n FROM m GROUP BY year) "
+    "SELECT per.year, per.method, per.fights, per.fights / yr.n AS share FROM per JOIN yr ON per.year IS NOT DISTINCT FROM yr.year"
+)
+
+LOCATION_FIGHTS_SQL = (
+    f"{_WRANGLED}, l AS (SELECT {Q.strip_u('location')} AS location, {_KEY} AS k, date FROM wrangled) "
+    "SELECT location, count(DISTINCT k) AS fights, count(DISTINCT date) AS event_dates, min(date) AS first_date, "
+    "max(date) AS last_date FROM l GROUP BY location"
+)
+
+STRIKE_ACCURACY_SQL = (
+    f"{_WRANGLED}, a AS (SELECT DISTINCT name, k, pos, sig_str FROM ({_SIDES}) WHERE name IS NOT NULL), "
+    f"p AS (SELECT name, k, {Q.strike('sig_str', 1)} AS landed, {Q.strike('sig_str', 2)} AS attempted FROM a) "
+    "SELECT name, count(DISTINCT k) AS fights, sum(landed) AS sig_landed, sum(attempted) AS sig_attempted, "
+    "CASE WHEN sum(attempted) <> 0 THEN sum(landed) / sum(attempted) END AS accuracy "
+    "FROM p WHERE landed IS NOT NULL GROUP BY name"
+)
+
+HEAD_TO_HEAD_SQL = (
+    f"{_WRANGLED}, p AS (SELECT least({Q.name('name_1')}, {Q.name('name_2')}) AS name_a, "
+    f"greatest({Q.name('name_1')}, {Q.name('name_2')}) AS name_b, {_KEY} AS k, date FROM wrangled) "
+    "SELECT name_a, name_b, count(DISTINCT k) AS meetings, min(date) AS first_date, max(date) AS last_date FROM p "
+    "WHERE name_a IS NOT NULL AND name_b IS NOT NULL AND name_a <> name_b GROUP BY name_a, name_b HAVING count(DISTINCT k) >= 2"
+)
+
+DUPLICATE_REPORT_SQL = (
+    f"{_WRANGLED}, r AS (SELECT *, {_KEY} AS k FROM fight_stats_raw WHERE {Q.nullify('fight_link')} IS NOT NULL), "
+    "lines AS (SELECT k, count(*) AS lines FROM r GROUP BY k HAVING count(*) > 1), "
+    "dl AS (SELECT k, count(*) AS distinct_lines FROM (SELECT DISTINCT * FROM r) GROUP BY k), "
+    f"cr AS (SELECT {_KEY} AS k, count(*) AS c FROM wrangled GROUP BY 1) "
+    "SELECT lines.k AS url_key, lines.lines, dl.distinct_lines, coalesce(cr.c, 0) AS cleaned_rows "
+    "FROM lines JOIN dl USING (k) LEFT JOIN cr USING (k)"
+)
+
+
+def _conflicts_sql() -> str:
+    from fightlake.plans.wrangle import FEATURES
+    from fightlake.sources.tables import EXPORT_COLUMNS
+
+    cols = EXPORT_COLUMNS + list(FEATURES)
+    flags = ", ".join(
+        f"CASE WHEN count(DISTINCT {c}) > 1 OR (count({c}) > 0 AND count({c}) < count(*)) THEN '{c}' END" for c in cols
+    )
+    return (
+        f"{_WRANGLED} SELECT {_KEY} AS url_key, count(*) AS rows, "
+        f"list_sort(list_filter([{flags}], lambda x: x IS NOT NULL)) AS columns_differing "
+        "FROM wrangled GROUP BY 1 HAVING count(*) >= 2"
+    )
+
+
+FIGHT_LINK_CONFLICTS_SQL = _conflicts_sql()

@@ -6,11 +6,13 @@ from __future__ import annotations
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+
+from fightlake.functions import sqlrules as Q
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from fightlake.functions import names as N
-from fightlake.functions.text import is_integer_text, nullify, strip_unicode
+from fightlake.functions.text import nullify, parse_count, strip_unicode
 from fightlake.functions.values import (
     clock_seconds,
     parse_event_date,
@@ -21,7 +23,6 @@ from fightlake.operators.clean import nullify_tokens
 from fightlake.operators.graph import connected_components
 from fightlake.operators.runs import runs
 from fightlake.plans.archive import fighter_name
-from fightlake.functions.text import parse_count
 
 cloudpickle.register_pickle_by_value(N)
 
@@ -216,16 +217,42 @@ def approx_profile(raw: DataFrame, lg_config_k: int = 14) -> DataFrame:
     return df.agg(*aggs).select(F.inline(F.array(*rows)))
 
 
-__all__ = [
-    "fight_duration",
-    "win_streaks",
-    "event_gaps",
-    "fighter_name_variants",
-    "fighter_components",
-    "parse_event_dates",
-    "control_seconds",
-    "strike_pairs",
-    "export_quality",
-    "approx_profile",
-    "is_integer_text",
-]
+# -- reference SQL (DuckDB, over a view named fight_stats_raw) ----------------
+
+PARSE_EVENT_DATES_SQL = (
+    f"SELECT date AS date_text, {Q.event_date('date')} AS event_date, count(*) AS rows "
+    "FROM fight_stats_raw WHERE date IS NOT NULL GROUP BY date"
+)
+
+CONTROL_SECONDS_SQL = (
+    f"SELECT v AS ctrl_text, count(*) AS cells, {Q.clock_seconds('v')} AS seconds FROM "
+    "(SELECT ctrl_1 AS v FROM fight_stats_raw UNION ALL SELECT ctrl_2 FROM fight_stats_raw) GROUP BY v"
+)
+
+STRIKE_PAIRS_SQL = (
+    f"SELECT v AS value_text, count(*) AS cells, {Q.strike('v', 1)} AS landed, {Q.strike('v', 2)} AS attempted FROM ("
+    + " UNION ALL ".join(f"SELECT {c} AS v FROM fight_stats_raw" for c in ("sig_str_1", "sig_str_2", "total_str_1", "total_str_2"))
+    + ") WHERE v IS NOT NULL GROUP BY v"
+)
+
+
+def _quality_rule(c: str) -> str:
+    if c == "fight_link":
+        return "(starts_with(v, 'http://') OR starts_with(v, 'https://') OR starts_with(v, '/'))"
+    if c == "date":
+        return f"{Q.event_date('v')} IS NOT NULL"
+    if c in _COUNTS:
+        return f"{Q.parse_count('v')} IS NOT NULL"
+    if c in ("time", "ctrl_1", "ctrl_2"):
+        return f"(strpos(v, ':') > 0 AND {Q.clock_seconds('v')} IS NOT NULL)"
+    if c.startswith("win_loss"):
+        return f"{Q.strip_u('v')} IN ('W', 'L', 'D', 'NC')"
+    return f"{Q.strike('v', 1)} IS NOT NULL"
+
+
+EXPORT_QUALITY_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(v) AS non_null, count_if(v IS NOT NULL AND NOT coalesce({_quality_rule(c)}, false)) AS invalid, "
+    f"min(CASE WHEN v IS NOT NULL AND NOT coalesce({_quality_rule(c)}, false) THEN v END) AS first_invalid "
+    f"FROM (SELECT {Q.nullify(c)} AS v FROM fight_stats_raw)"
+    for c in ["fight_link", "date", *_COUNTS, "time", "ctrl_1", "ctrl_2", "sig_str_1", "sig_str_2", "total_str_1", "total_str_2", "win_loss_1", "win_loss_2"]
+)

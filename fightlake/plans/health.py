@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fightlake.functions import sqlrules as Q
+
 from fightlake.functions.urls import url_key
 from fightlake.functions.values import utc_day
 
@@ -68,3 +70,23 @@ def late_arrivals(crawl_pages: DataFrame, delay_seconds: int = 3600) -> DataFram
         "stored_at",
         F.floor(lag_us / F.lit(1_000_000)).cast("bigint").alias("lag_seconds"),
     )
+
+
+# -- reference SQL (DuckDB, over a view named crawl_pages) ---------------------
+
+REFETCH_CHANGES_SQL = (
+    f"SELECT {Q.url_key('url')} AS url_key, count(*) AS fetches, count(DISTINCT html) AS versions, "
+    "min(fetched_at) AS first_fetched, max(fetched_at) AS last_fetched, count(DISTINCT html) > 1 AS changed "
+    "FROM crawl_pages WHERE http_status = 200 AND html IS NOT NULL GROUP BY 1 HAVING count(*) >= 2"
+)
+
+FETCH_STATUS_SUMMARY_SQL = (
+    f"SELECT CAST(timezone('UTC', fetched_at) AS DATE) AS fetch_day, http_status, count(*) AS fetches, "
+    f"count(DISTINCT {Q.url_key('url')}) AS urls, count_if(html IS NULL) AS empty_bodies FROM crawl_pages GROUP BY 1, 2"
+)
+
+LATE_ARRIVALS_SQL = (
+    f"SELECT page_id, {Q.url_key('url')} AS url_key, fetched_at, stored_at, "
+    "(epoch_us(stored_at) - epoch_us(fetched_at)) // 1000000 AS lag_seconds FROM crawl_pages "
+    "WHERE epoch_us(stored_at) - epoch_us(fetched_at) > 3600000000"
+)

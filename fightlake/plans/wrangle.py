@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fightlake.functions import sqlrules as Q
+
 from fightlake.functions.text import NA_TOKENS, nullify
 from fightlake.functions.values import clock_seconds, parse_event_date
 from fightlake.operators.clean import (
@@ -122,3 +124,39 @@ def read_wrangled_csv(spark: SparkSession, path: str, columns: list[str]) -> Dat
         else:
             out.append(F.col(c))
     return text.select(*out)
+
+
+# -- reference SQL (DuckDB, over views fight_stats_raw and event_link_rows) ---
+
+
+
+def _wrangle_sql() -> str:
+    cols = []
+    for c in EXPORT_COLUMNS:
+        v = Q.nullify(c)
+        if c == "date":
+            cols.append(f"{Q.event_date(v)} AS date")
+        elif c == "referee":
+            cols.append(f"coalesce({v}, 'Unknown') AS referee")
+        elif c in COUNT_COLUMNS:
+            cols.append(f"{Q.fill_count(v)} AS {c}")
+        else:
+            cols.append(f"{v} AS {c}")
+    return (
+        "SELECT DISTINCT *, sig_head_1 + sig_body_1 + sig_leg_1 AS total_sig_strikes_1, "
+        "sig_head_2 + sig_body_2 + sig_leg_2 AS total_sig_strikes_2, "
+        f"{Q.clock_seconds('ctrl_1')} AS ctrl_1_seconds, {Q.clock_seconds('ctrl_2')} AS ctrl_2_seconds "
+        f"FROM (SELECT {', '.join(cols)} FROM fight_stats_raw)"
+    )
+
+
+WRANGLE_FIGHTS_SQL = _wrangle_sql()
+
+WRANGLE_EVENT_LINKS_SQL = f"SELECT event_link FROM event_link_rows WHERE {Q.nullify('event_link')} IS NOT NULL"
+
+# The cleaned fights after a CSV round trip: empty text values read back NULL.
+WRANGLE_FIGHTS_CSV_SQL = (
+    "SELECT "
+    + ", ".join(f"NULLIF({c}, '') AS {c}" if c not in WRANGLED_TYPES else c for c in EXPORT_COLUMNS + list(FEATURES))
+    + f" FROM ({WRANGLE_FIGHTS_SQL})"
+)

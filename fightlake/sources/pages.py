@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fightlake.functions import sqlrules as Q
+
 from fightlake.functions.urls import url_key
 
 # Listing pages of the site, one per page number.
@@ -78,3 +80,13 @@ def seeds_from_store(pages: DataFrame, template: str = LISTING_URL_TEMPLATE) ->
         .select("page", F.format_string(template, F.col("page")).alias("url"))
         .withColumn("url_key", url_key(F.col("url")))
     )
+
+
+# -- reference SQL (DuckDB, over a view named crawl_pages) ---------------------
+
+READ_PAGES_SQL = (
+    "SELECT url_key, url, page_id, fetched_at, html FROM ("
+    f"SELECT *, {Q.url_key('url')} AS url_key, row_number() OVER (PARTITION BY {Q.url_key('url')} "
+    "ORDER BY fetched_at DESC, page_id DESC) AS rn FROM crawl_pages WHERE http_status = 200 AND html IS NOT NULL"
+    ") WHERE rn = 1"
+)
