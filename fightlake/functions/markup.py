@@ -18,6 +18,7 @@ white space exactly, blank ones included, with character references decoded.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from html.parser import HTMLParser
 
 VOID = frozenset(
@@ -42,7 +43,7 @@ _CLASS_SPLIT = re.compile(r"[ \t\n\x0c\r]+")
 class Tree:
     """Elements in document order; index 0 is the document itself."""
 
-    __slots__ = ("tag", "parent", "nth", "end", "attrs", "texts", "_classes")
+    __slots__ = ("tag", "parent", "nth", "end", "attrs", "texts", "_classes", "by_tag")
 
     def __init__(self):
         self.tag = ["#document"]
@@ -52,6 +53,7 @@ class Tree:
         self.attrs = [{}]
         self.texts = [[]]
         self._classes = [frozenset()]
+        self.by_tag = {}
 
     def classes(self, i):
         c = self._classes[i]
@@ -87,6 +89,7 @@ class _Builder(HTMLParser):
         t.attrs.append(first)
         t.texts.append([])
         t._classes.append(None)
+        t.by_tag.setdefault(tag, []).append(i)
         self.text_open = False
         if tag not in VOID:
             self.stack.append(i)
@@ -247,9 +250,15 @@ def select(t: Tree, steps, scopes=None):
         scopes = [0]
     out = []
     last = len(steps) - 1
+    tag = steps[last][1]
+    candidates = t.by_tag.get(tag, []) if tag is not None else None
     for s in scopes:
         lo, hi = s, t.end[s]
-        for i in range(max(lo, 1), hi):
+        if candidates is None:
+            pool = range(max(lo, 1), hi)
+        else:
+            pool = candidates[bisect_left(candidates, lo) : bisect_left(candidates, hi)]
+        for i in pool:
             if _chain(t, i, steps, last, lo, hi):
                 out.append(i)
     return out

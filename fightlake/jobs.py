@@ -49,9 +49,16 @@ def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_links(spark: SparkSession, data_dir: str, selector: str = DEFAULT_LINK_SELECTOR) -> DataFrame:
-    """href of every element matching `selector` in every stored page."""
-    stored = pages_source.read_pages(T.crawl_pages(spark, data_dir))
-    return X.extract_links(stored, selector)
+    """href of every element matching `selector` in every stored page.
+
+    Every successful fetch is parsed where it is read, and only the small
+    link lists are reduced to the stored page of each URL key, so page
+    bodies never cross a shuffle.
+    """
+    ok = pages_source.successful_fetches(T.crawl_pages(spark, data_dir))
+    parsed = X.parse_pages(ok.select("url_key", "fetched_at", "page_id", "html"), [("hrefs", None, selector, "@href")])
+    stored = pages_source.latest_per_key(parsed, ["hrefs"])
+    return stored.select("url_key", F.posexplode("hrefs").alias("pos", "href")).withColumn("pos", F.col("pos").cast("int"))
 
 
 def page_fields(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fightlake.functions import markup
+from fightlake.session import spread
 
 # Ship the parser to the Python workers by value, so they need not import
 # this package.
@@ -70,7 +71,7 @@ def parse_pages(pages: DataFrame, specs=PAGE_SPECS, html_col: str = "html") -> D
     fields = [f for f in pages.schema.fields if f.name != html_col]
     schema = T.StructType(fields + [T.StructField(s[0], T.ArrayType(T.StringType())) for s in specs])
     fn = markup.batch_extractor(specs, keep, html_col)
-    return pages.select(*keep, html_col).mapInArrow(fn, schema)
+    return spread(pages.select(*keep, html_col)).mapInArrow(fn, schema)
 
 
 def extract_links(pages: DataFrame, selector: str, key: str = "url_key") -> DataFrame:

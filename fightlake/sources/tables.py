@@ -8,6 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from fightlake.session import spread
+
 CRAWL_PAGES_SCHEMA = T.StructType(
     [
         T.StructField("page_id", T.LongType()),
@@ -69,14 +71,14 @@ def table_path(data_dir: str, name: str) -> str:
 
 def crawl_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The page store: one row per stored fetch."""
-    return spark.read.schema(CRAWL_PAGES_SCHEMA).parquet(table_path(data_dir, "crawl_pages"))
+    return spread(spark.read.schema(CRAWL_PAGES_SCHEMA).parquet(table_path(data_dir, "crawl_pages")))
 
 
 def fight_stats_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exported fight lines, 29 text columns."""
-    return spark.read.schema(FIGHT_EXPORT_SCHEMA).parquet(table_path(data_dir, "fight_stats_raw"))
+    return spread(spark.read.schema(FIGHT_EXPORT_SCHEMA).parquet(table_path(data_dir, "fight_stats_raw")))
 
 
 def event_link_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exported event links, one text column."""
-    return spark.read.schema(EVENT_LINK_SCHEMA).parquet(table_path(data_dir, "event_link_rows"))
+    return spread(spark.read.schema(EVENT_LINK_SCHEMA).parquet(table_path(data_dir, "event_link_rows")))
