@@ -303,4 +303,14 @@ def fighter_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return G.fighter_components(_wrangled(spark, data_dir))
 
 
+
+
+def fighter_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Elo ratings replayed by calendar year over the archive merged with the scrape."""
+    from fightlake.plans.ratings import fighter_ratings as ratings
+
+    merged = P.upsert_fights(T.fight_stats_raw(spark, data_dir), _crawl(spark, data_dir).fights)
+    return ratings(W.wrangle_fights(merged))
+
+
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {"DataFrame", "SparkSession", "F"}]
