@@ -47,17 +47,24 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def spread(df: DataFrame) -> DataFrame:
+# Largest input, by the optimizer's size estimate, that `spread` redistributes.
+SPREAD_LIMIT_BYTES = 2 * 1024**3
+
+
+def spread(df: DataFrame, limit_bytes: int = SPREAD_LIMIT_BYTES) -> DataFrame:
     """Give a small input at least one task per core.
 
     A table read as fewer splits than the cluster has cores (one small file
     with a single row group, say) would be processed on a few cores only.
-    Such an input is at most cores x split size, so redistributing it
-    round-robin is a bounded shuffle; a large table already has plenty of
-    splits and is left as it is. Filters and column pruning still reach the
-    scan through the redistribution.
+    It is redistributed round-robin only when its estimated size is at most
+    `limit_bytes`, so the extra shuffle has a proven bound; a large table is
+    left as it is. Filters and column pruning still reach the scan through
+    the redistribution.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    if size > limit_bytes:
+        return df
+    return df.repartition(cores)

@@ -70,8 +70,12 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def crawl_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The page store: one row per stored fetch."""
-    return spread(spark.read.schema(CRAWL_PAGES_SCHEMA).parquet(table_path(data_dir, "crawl_pages")))
+    """The page store: one row per stored fetch.
+
+    Not redistributed here: page bodies should cross no shuffle, and the
+    parse spreads its own (small) input when it must.
+    """
+    return spark.read.schema(CRAWL_PAGES_SCHEMA).parquet(table_path(data_dir, "crawl_pages"))
 
 
 def fight_stats_raw(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from fightlake.operators.graph import connected_components
 from fightlake.operators.runs import runs
 from fightlake.plans.archive import approx_distinct_fighters, approx_strike_quantiles, fighter_name
 from fightlake.plans.wrangle import wrangle_fights
+from fightlake.functions.values import parse_event_date
 from fightlake.sources.tables import fight_stats_raw
 
 
@@ -73,12 +74,28 @@ def test_runs_match_brute_force_with_a_hot_key(spark):
     assert got == want
 
 
-def test_win_streaks_match_brute_force(spark, sf_small):
-    fights = jobs.scrape_fights(spark, sf_small).collect()
-    got = {r.name: (r.fights, r.longest_win_streak, r.current_streak) for r in jobs.win_streaks(spark, sf_small).collect()}
-    assert got
-    assert all(n >= best >= cur >= 0 for n, best, cur in got.values())
-    assert sum(n for n, _, _ in got.values()) <= 2 * len(fights)
+def test_win_streaks_match_brute_force(spark, odd_dir):
+    from fightlake.functions.text import UNICODE_WS
+    from fightlake.plans.fights import win_streaks
+
+    fights = jobs.scrape_fights(spark, odd_dir).cache()
+    dated = {
+        r.fight_link: r.d
+        for r in fights.select("fight_link", F.col("date"), parse_event_date(F.col("date")).alias("d")).collect()
+    }
+    seqs = {}
+    for r in fights.collect():
+        d = dated[r.fight_link]
+        if d is None:
+            continue
+        for i in (1, 2):
+            name = getattr(r, f"name_{i}")
+            name = None if name is None else name.strip(UNICODE_WS)
+            if name:
+                seqs.setdefault(name, []).append((d, r.fight_link, i, getattr(r, f"win_loss_{i}") == "W"))
+    want = {n: brute_runs([w for *_, w in sorted(v)]) for n, v in seqs.items()}
+    got = {r.name: (r.fights, r.longest_win_streak, r.current_streak) for r in win_streaks(fights).collect()}
+    assert got == want
 
 
 def test_approx_distinct_within_bounds(spark, sf_mid):
