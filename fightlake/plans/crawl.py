@@ -263,3 +263,20 @@ class Crawl:
                 *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("links", "fight_keys", "kept")],
             )
         )
+
+
+def run_scrape_job(crawl_pages: DataFrame, out_dir: str, listing_template: str = LISTING_URL_TEMPLATE) -> Crawl:
+    """Crawl the store and write its outputs as CSV folders under `out_dir`.
+
+    `event_links` (one column, event_link, repeats kept), `fight_details`
+    (the 21 fields in file order) and `rejects` (url, stage, field). An
+    empty crawl still writes all three with full headers.
+    """
+    from fightlake.sources.csv import write_csv
+
+    crawl = Crawl.from_pages(crawl_pages, listing_template)
+    base = out_dir.rstrip("/")
+    write_csv(crawl.event_links.select("event_link"), f"{base}/event_links")
+    write_csv(crawl.fights.select(*SCRAPED_COLUMNS), f"{base}/fight_details")
+    write_csv(crawl.rejects, f"{base}/rejects")
+    return crawl

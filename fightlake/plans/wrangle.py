@@ -160,3 +160,22 @@ WRANGLE_FIGHTS_CSV_SQL = (
     + ", ".join(f"NULLIF({c}, '') AS {c}" if c not in WRANGLED_TYPES else c for c in EXPORT_COLUMNS + list(FEATURES))
     + f" FROM ({WRANGLE_FIGHTS_SQL})"
 )
+
+
+def run_end_to_end_job(crawl_pages: DataFrame, out_dir: str) -> DataFrame:
+    """Crawl, write the raw CSV outputs, then clean the scraped rows and write them.
+
+    The hand-off keeps CSV semantics: the cleaning reads the raw fight rows
+    back from their CSV folder, so empty text becomes NULL before filling.
+    Returns the cleaned rows.
+    """
+    from fightlake.plans.crawl import run_scrape_job
+    from fightlake.sources.tables import SCRAPED_COLUMNS
+
+    spark = crawl_pages.sparkSession
+    base = out_dir.rstrip("/")
+    run_scrape_job(crawl_pages, f"{base}/raw")
+    raw = read_csv_text(spark, f"{base}/raw/fight_details", SCRAPED_COLUMNS)
+    cleaned = wrangle_fights(raw, missing="skip")
+    write_csv(cleaned, f"{base}/wrangled_fight_details", date_format="yyyy-MM-dd")
+    return cleaned
