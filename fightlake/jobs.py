@@ -313,4 +313,14 @@ def fighter_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return ratings(W.wrangle_fights(merged))
 
 
+
+
+def referee_method_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.referee_method_mix(_wrangled(spark, data_dir))
+
+
+def finish_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.finish_rounds(_wrangled(spark, data_dir))
+
+
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {"DataFrame", "SparkSession", "F"}]

@@ -326,3 +326,46 @@ def _conflicts_sql() -> str:
 
 
 FIGHT_LINK_CONFLICTS_SQL = _conflicts_sql()
+
+
+def referee_method_mix(fights: DataFrame) -> DataFrame:
+    """Per referee and result method: distinct fights and their share of the referee's fights.
+
+    Referee and method are stripped of Unicode white space; a NULL method is
+    its own group. A fight whose lines disagree on method counts under each.
+    """
+    r = fights.select(
+        fighter_name(F.col("referee")).alias("referee"),
+        strip_unicode(F.col("method")).alias("method"),
+        fight_key().alias("url_key"),
+    ).filter(F.col("referee").isNotNull())
+    per = r.distinct().groupBy("referee", "method").agg(F.count(F.lit(1)).alias("fights"))
+    total = r.select("referee", "url_key").distinct().groupBy("referee").agg(F.count(F.lit(1)).alias("referee_fights"))
+    return per.join(total, "referee").select(
+        "referee", "method", "fights", (F.col("fights") / F.col("referee_fights")).cast("double").alias("share")
+    )
+
+
+def finish_rounds(fights: DataFrame) -> DataFrame:
+    """Per result method and final round: distinct fights ending there.
+
+    Method stripped of Unicode white space (NULL its own group); round is the
+    cleaned integer round.
+    """
+    m = fights.select(
+        strip_unicode(F.col("method")).alias("method"), F.col("round"), fight_key().alias("url_key")
+    ).distinct()
+    return m.groupBy("method", "round").agg(F.count(F.lit(1)).alias("fights"))
+
+
+REFEREE_METHOD_MIX_SQL = (
+    f"{_WRANGLED}, r AS (SELECT DISTINCT {Q.name('referee')} AS referee, {Q.strip_u('method')} AS method, {_KEY} AS k "
+    "FROM wrangled WHERE {nonempty}), per AS (SELECT referee, method, count(*) AS fights FROM r GROUP BY ALL), "
+    "tot AS (SELECT referee, count(DISTINCT k) AS n FROM r GROUP BY referee) "
+    "SELECT per.referee, per.method, per.fights, per.fights / tot.n AS share FROM per JOIN tot USING (referee)"
+).replace("{nonempty}", f"{Q.name('referee')} IS NOT NULL")
+
+FINISH_ROUNDS_SQL = (
+    f"{_WRANGLED} SELECT method, round, count(*) AS fights FROM (SELECT DISTINCT {Q.strip_u('method')} AS method, "
+    f"round, {_KEY} AS k FROM wrangled) GROUP BY method, round"
+)

@@ -35,6 +35,8 @@ CASES = {
     "location_fights": archive.LOCATION_FIGHTS_SQL,
     "strike_accuracy": archive.STRIKE_ACCURACY_SQL,
     "head_to_head": archive.HEAD_TO_HEAD_SQL,
+    "referee_method_mix": archive.REFEREE_METHOD_MIX_SQL,
+    "finish_rounds": archive.FINISH_ROUNDS_SQL,
 }
 
 
