@@ -14,11 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fightlake.functions import sqlrules as Q
-
 from fightlake.functions.text import strip_unicode
 from fightlake.functions.urls import url_key
 from fightlake.functions.values import strike_attempted, strike_landed
-
 from fightlake.plans.wrangle import WRANGLE_FIGHTS_SQL
 
 RESULTS = {"W": "wins", "L": "losses", "D": "draws", "NC": "no_contests"}

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fightlake.functions import sqlrules as Q
-
 from fightlake.functions.urls import url_key
 from fightlake.functions.values import utc_day
 

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fightlake.functions import sqlrules as Q
-
 from fightlake.functions.text import NA_TOKENS, nullify
 from fightlake.functions.values import clock_seconds, parse_event_date
 from fightlake.operators.clean import (

@@ -58,9 +58,11 @@ def spread(df: DataFrame, limit_bytes: int = SPREAD_LIMIT_BYTES) -> DataFrame:
     with a single row group, say) would be processed on a few cores only.
     It is redistributed round-robin only when its estimated size is at most
     `limit_bytes`, so the extra shuffle has a proven bound; a large table is
-    left as it is. Filters and column pruning still reach the scan through
-    the redistribution.
+    left as it is, and so is a streaming input. Filters and column pruning
+    still reach the scan through the redistribution.
     """
+    if df.isStreaming:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
         return df

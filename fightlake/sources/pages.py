@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fightlake.functions import sqlrules as Q
-
 from fightlake.functions.urls import url_key
 
 # Listing pages of the site, one per page number.
