@@ -43,9 +43,21 @@ def latest_per_key(df: DataFrame, keep: list[str], key: str = "url_key") -> Data
 
 
 def read_pages(crawl_pages: DataFrame) -> DataFrame:
-    """Stored pages: per URL key, the latest successful fetch, html included."""
+    """Stored pages: per URL key, the latest successful fetch, html included.
+
+    The winner of each key is chosen from the small columns alone; the
+    store is then semi-joined on the unique page_id, so page bodies are
+    shuffled at most once and never sorted by an aggregate (adaptive
+    execution broadcasts the winners when they are small).
+    """
     ok = successful_fetches(crawl_pages).select("url_key", "url", "page_id", "fetched_at", "html")
-    return latest_per_key(ok, ["url", "page_id", "fetched_at", "html"])
+    winners = (
+        ok.select("url_key", "fetched_at", "page_id")
+        .groupBy("url_key")
+        .agg(F.max_by(F.col("page_id"), fetch_order()).alias("page_id"))
+        .select("page_id")
+    )
+    return ok.join(winners, "page_id", "left_semi").select("url_key", "url", "page_id", "fetched_at", "html")
 
 
 def seed_urls(spark: SparkSession, n_pages: int, template: str = LISTING_URL_TEMPLATE) -> DataFrame:
