@@ -17,6 +17,7 @@ from fightlake.functions.text import (
     is_number_text,
     nullify,
     parse_count,
+    strip_ascii,
     strip_unicode,
 )
 from fightlake.functions.values import parse_event_date
@@ -202,3 +203,35 @@ PROFILE_RAW_SQL = _infer_sql("fight_stats_raw", EXPORT_COLUMNS) + " UNION ALL "
 
 # A CSV round trip keeps every value except empty text, which reads back NULL.
 NULLIFY_EMPTY_SQL = "SELECT " + ", ".join(f"NULLIF({c}, '') AS {c}" for c in EXPORT_COLUMNS) + " FROM fight_stats_raw"
+
+
+def numeric_columns(df: DataFrame) -> list[str]:
+    """Names of the numeric columns (integral and fractional)."""
+    return [f.name for f in df.schema.fields if isinstance(f.dataType, T.NumericType)]
+
+
+def fill_numeric(df: DataFrame, value: float = 0) -> DataFrame:
+    """Replace NULL and NaN by `value` in every numeric column."""
+    cols = numeric_columns(df)
+    return df.fillna(value, subset=cols) if cols else df
+
+
+def coerce_numeric(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Text columns to double where the text is a number, else NULL."""
+    cols = set(columns)
+    return df.select(
+        *[
+            F.when(is_number_text(F.col(c)), strip_ascii(F.col(c)).try_cast("double")).alias(c) if c in cols else F.col(c)
+            for c in df.columns
+        ]
+    )
+
+
+def total_sig_strikes(df: DataFrame) -> DataFrame:
+    """Significant strikes landed per fighter: head + body + leg, NULL if a part is NULL."""
+    return df.withColumns(
+        {
+            f"total_sig_strikes_{i}": F.try_add(F.try_add(F.col(f"sig_head_{i}"), F.col(f"sig_body_{i}")), F.col(f"sig_leg_{i}")).cast("bigint")
+            for i in (1, 2)
+        }
+    )

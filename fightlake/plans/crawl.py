@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from fightlake.functions.text import strip_unicode
 from fightlake.functions.urls import resolve_url, strip_link, url_key
 from fightlake.operators import extract as X
+from fightlake.operators import links as L
 from fightlake.session import materialize
 from fightlake.sources.pages import LISTING_URL_TEMPLATE, fetch_order, seeds_from_store, successful_fetches
 from fightlake.sources.tables import SCRAPED_COLUMNS
@@ -80,8 +81,7 @@ class Crawl:
     @cached_property
     def resolved_links(self) -> DataFrame:
         """Event links resolved against their listing page, with URL keys."""
-        url = resolve_url(strip_link(F.col("event_link")), F.col("listing_url"))
-        return self.event_links.withColumn("url", url).withColumn("url_key", url_key(F.col("url")))
+        return L.resolve_links(self.event_links, base="listing_url", href="event_link", out="url")
 
     # -- stage 2: event pages ---------------------------------------------------
 
@@ -119,22 +119,16 @@ class Crawl:
     @cached_property
     def deduped_links(self) -> DataFrame:
         """One fight link per URL key: the smallest (event_url, pos)."""
-        url = resolve_url(strip_link(F.col("href")), F.col("event_url"))
-        links = self.fight_links.withColumn("url", url).withColumn("url_key", url_key(F.col("url")))
-        first = F.min_by(
-            F.struct("event_url", "pos", "url", "date", "location"), F.struct("event_url", "pos")
-        ).alias("first")
-        return links.groupBy("url_key").agg(first).select(
-            "url_key", "first.event_url", "first.pos", "first.url", "first.date", "first.location"
-        )
+        links = L.resolve_links(self.fight_links, base="event_url", href="href", out="url")
+        return L.dedupe_links(links, ["event_url", "pos"], ["event_url", "pos", "url", "date", "location"])
 
     @cached_property
     def followed(self) -> DataFrame:
         """Deduplicated fight links joined to their stored pages."""
-        pages = self.facts.select(
-            "url_key", "page_id", F.col("url").alias("page_url"), *X.FIELD_NAMES
+        pages = self.facts.withColumnRenamed("url", "page_url")
+        return L.follow_links(
+            self.deduped_links, pages, ["event_url", "date", "location"], ["page_id", "page_url", *X.FIELD_NAMES]
         )
-        return self.deduped_links.select("url_key", "event_url", "date", "location").join(pages, "url_key")
 
     def follow_links(self) -> DataFrame:
         return self.followed.select("url_key", "event_url", "date", "location", "page_id", "page_url")
