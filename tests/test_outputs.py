@@ -62,3 +62,23 @@ def test_archive_merge_is_versioned_and_idempotent(spark, sf_small):
     v2 = Counter(map(tuple, current_archive(spark, root).collect()))
     assert first != second and os.path.isdir(local(first))
     assert v1 == v2
+
+
+def test_wrangle_job_reads_text_and_writes_dates_as_days(spark, sf_small):
+    from fightlake.plans.wrangle import read_wrangled_csv, run_wrangle_job, wrangle_fights
+    from fightlake.sources.csv import write_csv
+    from fightlake.sources.tables import event_link_rows
+
+    root = scratch_path(spark, "wrangle-job")
+    write_csv(fight_stats_raw(spark, sf_small), f"{root}/fight_details")
+    write_csv(event_link_rows(spark, sf_small), f"{root}/event_links")
+    result = run_wrangle_job(spark, f"{root}/fight_details", f"{root}/event_links", f"{root}/out")
+    assert result["profile"].count() == 30
+    cleaned = result["fights"]
+    back = read_wrangled_csv(spark, f"{root}/out/wrangled_fight_details", cleaned.columns)
+    assert back.count() == wrangle_fights(fight_stats_raw(spark, sf_small)).count()
+    part = sorted(f for f in os.listdir(local(f"{root}/out/wrangled_fight_details")) if f.endswith(".csv"))
+    with open(os.path.join(local(f"{root}/out/wrangled_fight_details"), part[0]), encoding="utf-8") as fh:
+        fh.readline()
+        first = fh.readline()
+    assert first == "" or "00:00" not in first
