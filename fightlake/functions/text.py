@@ -49,13 +49,6 @@ INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
-def _ws_class(chars: str) -> str:
-    return "[" + "".join(f"\\x{{{ord(c):x}}}" for c in chars) + "]"
-
-
-UNICODE_WS_CLASS = _ws_class(UNICODE_WS)
-
-
 def strip_unicode(col: Column) -> Column:
     """Remove leading and trailing Unicode white space; NULL stays NULL."""
     return F.btrim(col, F.lit(UNICODE_WS))
@@ -96,8 +89,3 @@ def parse_count(col: Column) -> Column:
 def fill_count(col: Column) -> Column:
     """Count column of the cleaning job: missing is 0, unparseable is NULL."""
     return F.when(col.isNull(), F.lit(0).cast("bigint")).otherwise(parse_count(col))
-
-
-def collapse_ws(col: Column) -> Column:
-    """Replace each inner run of Unicode white space by one space."""
-    return F.regexp_replace(col, UNICODE_WS_CLASS + "+", " ")

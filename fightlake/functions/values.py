@@ -116,8 +116,3 @@ def strike_attempted(col: Column) -> Column:
 def utc_day(ts: Column) -> Column:
     """Calendar date of an instant in UTC, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / F.lit(86400)).cast("int"))
-
-
-def utc_hour_start(ts: Column) -> Column:
-    """Start of the UTC hour holding an instant."""
-    return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / F.lit(3600)) * F.lit(3600))

@@ -34,3 +34,11 @@ def test_dedupe_keeps_smallest_and_skips_visited(spark):
     pages = spark.createDataFrame([("k1",)], "url_key string")
     assert sorted(r.url_key for r in unfollowed(links.select("url_key").distinct(), pages).collect()) == ["k2", "k3"]
     assert links.select(F.col("url_key")).count() == 5
+
+
+def test_seed_urls_cover_every_page_number(spark):
+    from fightlake.sources.pages import seed_urls
+
+    got = [(r.page, r.url, r.url_key) for r in seed_urls(spark, 3).orderBy("page").collect()]
+    assert [g[0] for g in got] == [1, 2, 3]
+    assert got[1][1] == "http://fightstats.example/statistics/events/completed?page=2" == got[1][2]
