@@ -82,7 +82,7 @@ def seeds_from_store(pages: DataFrame, template: str = LISTING_URL_TEMPLATE) ->
     """Seeds for every listing page number up to the greatest one stored.
 
     Lazy: the bound is an aggregate, expanded with `sequence`, so no value
-    travels through the driver.
+    travels through the Spark driver.
     """
     top = pages.select(listing_page_number(F.col("url")).alias("n")).agg(F.max("n").alias("n"))
     return (

@@ -15,6 +15,7 @@ def export(spark, rows, columns):
     return spark.createDataFrame(rows, ", ".join(f"`{c}` string" for c in columns))
 
 
+# Export lines made up for the test, with messy names and filled-versus-blank repeats.
 FIXTURE_COLUMNS = [
     "fight_link", " Date ", "Referee", "details", "KD 1", "sig_str_1",
     "sig_head_1", "sig_body_1", "sig_leg_1", "sig_head_2", "sig_body_2", "sig_leg_2", "ctrl_1", "ctrl_2",
