@@ -323,4 +323,13 @@ def finish_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.finish_rounds(_wrangled(spark, data_dir))
 
 
+# Selector of the site's navigation menu links.
+NAVIGATION_SELECTOR = "nav > ul > li > a"
+
+
+def page_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links of each stored page's navigation menu, in document order."""
+    return extract_links(spark, data_dir, NAVIGATION_SELECTOR)
+
+
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {"DataFrame", "SparkSession", "F"}]

@@ -160,3 +160,16 @@ def test_fight_records_and_page_rejects_partition_fight_pages(spark, sf_small):
     )
     assert records.join(rejected, "url").count() == 0
     assert records.unionByName(rejected).distinct().count() == fight_pages.count()
+
+
+def test_navigation_links_match_the_menu_markup(spark, sf_small):
+    import re
+
+    from fightlake.sources.tables import crawl_pages
+
+    pages = jobs.read_pages(spark, sf_small).collect()
+    want = sum(len(re.findall(r'<li><a href="', re.search(r"<nav><ul>(.*?)</ul></nav>", p.html, re.S).group(1)))
+               for p in pages if re.search(r"<nav><ul>(.*?)</ul></nav>", p.html, re.S))
+    got = jobs.page_links(spark, sf_small)
+    assert got.count() == want
+    assert crawl_pages(spark, sf_small).count() >= len(pages)
