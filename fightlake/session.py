@@ -63,10 +63,13 @@ def spread(df: DataFrame, limit_bytes: int = SPREAD_LIMIT_BYTES) -> DataFrame:
     """
     if df.isStreaming:
         return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        # Sessions without the RDD API or plan statistics keep the input as is.
         return df
-    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    if size > limit_bytes:
+    if splits >= cores or size > limit_bytes:
         return df
     return df.repartition(cores)
