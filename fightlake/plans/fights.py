@@ -22,6 +22,7 @@ from fightlake.operators.clean import nullify_tokens
 from fightlake.operators.graph import connected_components
 from fightlake.operators.runs import runs
 from fightlake.plans.archive import fighter_name
+from fightlake.session import materialize
 
 cloudpickle.register_pickle_by_value(N)
 
@@ -122,7 +123,8 @@ def fighter_name_variants(raw: DataFrame) -> DataFrame:
 def fighter_components(fights: DataFrame) -> DataFrame:
     """Connected components of the who-fought-whom graph."""
     n1, n2 = fighter_name(F.col("name_1")), fighter_name(F.col("name_2"))
-    pairs = fights.select(n1.alias("a"), n2.alias("b"))
+    # Written once: both the edges and the vertex list read it.
+    pairs = materialize(fights.select(n1.alias("a"), n2.alias("b")), "fight-pairs")
     vertices = pairs.select(F.explode(F.array("a", "b")).alias("v")).filter(F.col("v").isNotNull())
     edges = pairs.filter(F.col("a").isNotNull() & F.col("b").isNotNull() & (F.col("a") != F.col("b")))
     cc = connected_components(vertices, edges)
