@@ -173,3 +173,23 @@ def test_navigation_links_match_the_menu_markup(spark, sf_small):
     got = jobs.page_links(spark, sf_small)
     assert got.count() == want
     assert crawl_pages(spark, sf_small).count() >= len(pages)
+
+
+def test_frontier_keeps_the_earliest_stage(spark):
+    listing = '<html><body><a class="b-link b-link_style_black" href="/event/7">e</a></body></html>'
+    event = event_page("March 02, 2024", "Lyon", ["/event/7", "/fight/8"])
+    rows = [
+        fetch(1, S + "/statistics/events/completed?page=1", listing, 1),
+        fetch(2, S + "/statistics/events/completed?page=3", '<html><body></body></html>', 2),
+        fetch(3, S + "/event/7", None, 3, status=503),
+        fetch(4, S + "/event/7", None, 4, status=404),
+        fetch(5, S + "/event/6", event, 5),
+    ]
+    raw = spark.createDataFrame(rows, CRAWL_PAGES_SCHEMA)
+    c = Crawl.from_pages(raw, listing_template=P.LISTING_TEMPLATE)
+    got = sorted((r.url_key.replace(S, ""), r.stage, r.last_status, r.fetches) for r in c.frontier(raw).collect())
+    # Page 2 is a seed with no stored page; /event/7 is linked but only failed.
+    assert got == [
+        ("/event/7", "event", 404, 2),
+        ("/statistics/events/completed?page=2", "listing", None, 0),
+    ]
