@@ -48,7 +48,9 @@ def read_pages(crawl_pages: DataFrame) -> DataFrame:
     The winner of each key is chosen from the small columns alone; the
     store is then semi-joined on the unique page_id, so page bodies are
     shuffled at most once and never sorted by an aggregate (adaptive
-    execution broadcasts the winners when they are small).
+    execution broadcasts the winners when they are small). The winner
+    branch reads the body column only for its null test; a second scan
+    costs less than sorting the bodies in an aggregate.
     """
     ok = successful_fetches(crawl_pages).select("url_key", "url", "page_id", "fetched_at", "html")
     winners = (
