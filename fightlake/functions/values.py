@@ -52,26 +52,28 @@ def parse_event_date(col: Column) -> Column:
     names ignore case. Impossible dates and any other text give NULL.
     """
     s = strip_ascii(col)
-    month = F.try_element_at(_month_map(), F.lower(F.regexp_extract(s, _NAMED_DATE, 1)))
-    named = F.try_make_timestamp_ntz(
-        F.regexp_extract(s, _NAMED_DATE, 3).try_cast("int"),
-        month,
-        F.regexp_extract(s, _NAMED_DATE, 2).try_cast("int"),
+    # Once the whole text matches a form, a split yields its parts.
+    named = F.split(s, ", | ", 3)
+    iso = F.split(s, "-", 3)
+    named_ts = F.try_make_timestamp_ntz(
+        F.get(named, 2).try_cast("int"),
+        F.try_element_at(_month_map(), F.lower(F.get(named, 0))),
+        F.get(named, 1).try_cast("int"),
         F.lit(0),
         F.lit(0),
         F.lit(0),
     )
-    iso = F.try_make_timestamp_ntz(
-        F.regexp_extract(s, _ISO_DATE, 1).try_cast("int"),
-        F.regexp_extract(s, _ISO_DATE, 2).try_cast("int"),
-        F.regexp_extract(s, _ISO_DATE, 3).try_cast("int"),
+    iso_ts = F.try_make_timestamp_ntz(
+        F.get(iso, 0).try_cast("int"),
+        F.get(iso, 1).try_cast("int"),
+        F.get(iso, 2).try_cast("int"),
         F.lit(0),
         F.lit(0),
         F.lit(0),
     )
     return (
-        F.when(s.rlike(_NAMED_DATE), named)
-        .when(s.rlike(_ISO_DATE), iso)
+        F.when(s.rlike(_NAMED_DATE), named_ts)
+        .when(s.rlike(_ISO_DATE), iso_ts)
         .otherwise(F.lit(None).cast("timestamp_ntz"))
     )
 

@@ -104,3 +104,27 @@ def test_event_links_pass_through(spark, odd_dir):
     out = jobs.wrangle_event_links(spark, odd_dir)
     assert out.count() <= raw.count()
     assert out.subtract(raw).count() == 0
+
+
+@pytest.mark.parametrize(
+    "text, want",
+    [
+        ("March 02, 2024", dt.datetime(2024, 3, 2)),
+        ("mar 2, 2024", dt.datetime(2024, 3, 2)),
+        (" \tMAY 31, 1999\r", dt.datetime(1999, 5, 31)),
+        ("2024-02-29", dt.datetime(2024, 2, 29)),
+        ("2023-02-29", None),
+        ("February 30, 2024", None),
+        ("Sept 1, 2024", None),
+        ("March 2 2024", None),
+        ("March  2, 2024", None),
+        ("2024-3-02", None),
+        ("TBD", None),
+        (" March 02, 2024", None),
+    ],
+)
+def test_event_date_forms(spark, text, want):
+    from fightlake.functions.values import parse_event_date
+
+    df = spark.createDataFrame([(text,)], "t string")
+    assert df.select(parse_event_date(F.col("t")).alias("d")).collect()[0].d == want
