@@ -120,7 +120,9 @@ def test_event_links_pass_through(spark, odd_dir):
         ("March  2, 2024", None),
         ("2024-3-02", None),
         ("TBD", None),
-        (" March 02, 2024", None),
+        # A no-break space is not ASCII white space, so it is not stripped.
+        ("\u00a0March 02, 2024", None),
+        (" March 02, 2024 ", dt.datetime(2024, 3, 2)),
     ],
 )
 def test_event_date_forms(spark, text, want):
