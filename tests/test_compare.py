@@ -29,7 +29,7 @@ def test_diff_names_columns_after_cleaning_the_archive(spark):
     archive = archive_rows(
         spark,
         [
-            {"fight_link": "http://s/f/1", "method": " KO ", "referee": "Cy", "stage_name_2": "N/A"},
+            {"fight_link": "http://s/f/1", "method": " KO\u00a0", "referee": "Cy", "stage_name_2": "N/A"},
             {"fight_link": "http://s/f/1#top", "method": "KO", "referee": "Dee", "stage_name_2": None},
         ],
     )

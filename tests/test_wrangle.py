@@ -65,7 +65,7 @@ def test_count_rule(spark):
     from fightlake.functions.text import fill_count
 
     cases = [(None, 0), ("3", 3), (" 3 ", 3), ("3.0", 3), ("+4", 4), ("-2", -2), ("3.5", None), ("x", None),
-             ("99999999999999999999", None), (" 3", None)]
+             ("99999999999999999999", None), ("\u00a03", None)]
     df = spark.createDataFrame(cases, "t string, want bigint")
     got = df.select(fill_count(F.col("t")).alias("g"), "want").collect()
     assert [r.g for r in got] == [r.want for r in got]
