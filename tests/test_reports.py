@@ -103,3 +103,24 @@ def test_health_reports_never_read_bodies_into_a_shuffle(spark, sf_small):
     late = jobs.late_arrivals(spark, sf_small)
     plan = late._sc._jvm.PythonSQLUtils.explainString(late._jdf.queryExecution(), "formatted")
     assert "html" not in re.search(r"ReadSchema: (.*)", plan).group(1)
+
+
+def test_name_variants_match_python(spark, odd_dir):
+    import unicodedata
+
+    from fightlake.functions.text import NA_TOKENS
+
+    raw = fight_stats_raw(spark, odd_dir).select("name_1", "name_2").collect()
+    cells = Counter(v for r in raw for v in (r.name_1, r.name_2) if v is not None and v not in NA_TOKENS)
+    forms = {}
+    for v, n in cells.items():
+        key = re.sub(r"\s+", " ", unicodedata.normalize("NFC", v).strip()).casefold()
+        if key:
+            forms.setdefault(key, []).append((v, n))
+    want = {
+        k: (sorted((v for v, _ in vs), key=lambda x: x.encode("utf-8")), sum(n for _, n in vs))
+        for k, vs in forms.items()
+        if len(vs) >= 2
+    }
+    got = {r.normal_name: (list(r.variants), r.cells) for r in jobs.fighter_name_variants(spark, odd_dir).collect()}
+    assert got == want
