@@ -150,3 +150,20 @@ def test_quantile_ranks_within_bounds(spark, sf_mid):
             lo = vs.index(value) + 1
             hi = n - vs[::-1].index(value)
             assert lo - 0.01 * n <= target <= hi + 0.01 * n
+
+
+def test_fighter_components_match_union_find_on_odd_rows(spark, odd_dir):
+    from fightlake.functions.text import UNICODE_WS
+
+    cleaned = jobs.wrangle_fights(spark, odd_dir).select("name_1", "name_2").collect()
+
+    def name(v):
+        s = None if v is None else v.strip(UNICODE_WS)
+        return s or None
+
+    pairs = [(name(r.name_1), name(r.name_2)) for r in cleaned]
+    vertices = {v for p in pairs for v in p if v}
+    edges = [(a, b) for a, b in pairs if a and b and a != b]
+    want = union_find(sorted(vertices), edges)
+    got = {r.name: (r.component, r.component_size) for r in jobs.fighter_components(spark, odd_dir).collect()}
+    assert got == want
