@@ -5,8 +5,8 @@ Components in MapReduce and Beyond", 2014) turn every component into a star
 around its smallest vertex in O(log^2 n) rounds. Each round is a few
 aggregates and joins on the vertex id; the edge table is written under the
 checkpoint folder after every round, so lineage stays short and a lost
-executor costs one round at most. Vertex ids are strings; "smallest" is
-byte order.
+executor costs one round at most. Vertex ids can be of any ordered type;
+strings are ordered by their bytes.
 """
 
 from __future__ import annotations
@@ -49,20 +49,25 @@ def _is_star_forest(e: DataFrame) -> bool:
     return centers.join(leaves, "v", "left_semi").limit(1).count() == 0
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
-    """Label each vertex with the smallest vertex of its component.
+def component_labels(edges: DataFrame) -> DataFrame:
+    """Label linked vertices with the smallest vertex of their component.
 
-    vertices(v), edges(a, b). Returns (v, component, component_size).
+    edges(a, b), of any type that can be ordered. Returns (v, component) for
+    every linked vertex that is not itself the smallest of its component.
     """
     e = materialize(_oriented(edges), "components")
-    for _ in range(max_rounds):
-        if _is_star_forest(e):
-            break
+    while not _is_star_forest(e):
         e = materialize(_small_star(_large_star(e)), "components")
-    else:
-        raise RuntimeError("connected components did not converge")
-    labels = vertices.select("v").distinct().join(
-        e.select(F.col("hi").alias("v"), F.col("lo").alias("c")), "v", "left"
-    ).select("v", F.coalesce(F.col("c"), F.col("v")).alias("component"))
+    return e.select(F.col("hi").alias("v"), F.col("lo").alias("component"))
+
+
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
+    """Label each vertex with the smallest vertex of its component.
+
+    vertices(v), edges(a, b). Returns (v, component, component_size).
+    """
+    labels = vertices.select("v").distinct().join(component_labels(edges), "v", "left").select(
+        "v", F.coalesce(F.col("component"), F.col("v")).alias("component")
+    )
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "component").select("v", "component", "component_size")
