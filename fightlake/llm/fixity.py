@@ -97,7 +97,7 @@ def audit(original: list[DataFrame], replica: list[DataFrame]) -> DataFrame:
                 level = level.join(below, ["archive", "parent"], "left_semi")
             grouped = level.groupBy("archive", "start").agg(F.array_join(F.sort_array(F.collect_list("hash")), ",").alias(name))
             sides.append(grouped)
-        differing = sides[0].join(sides[1], ["archive", "start"], "full").filter("NOT expected <=> found")
+        differing = materialize(sides[0].join(sides[1], ["archive", "start"], "full").filter("NOT expected <=> found"), "fixity-audit")
         below = differing.select("archive", F.col("start").alias("parent"))
     status = F.when(F.col("found").isNull(), "missing").when(F.col("expected").isNull(), "extra").otherwise("corrupt")
     return differing.select("archive", F.col("start").alias("offset"), status.alias("status"), "expected", "found")

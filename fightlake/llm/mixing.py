@@ -138,7 +138,7 @@ def mix_plan(
 
     Returns (sizes, pieces): sizes(doc_id, size, source_size, target) has a
     row per document; pieces(doc_id, shard, position, copy, first_word,
-    n_words) has the stretches of words taken, where `copy` numbers repeats.
+    n_words, size) has the stretches of words taken, where `copy` numbers repeats.
 
     Null texts have no words and are never taken. A null source is a source
     of its own. Documents that repeat a doc_id are each counted, but should
@@ -209,6 +209,7 @@ def mix_plan(
             "copy",
             (F.col("low_word") - F.col("start")).alias("first_word"),
             (F.col("high_word") - F.col("low_word")).alias("n_words"),
+            "size",
         )
     )
     return placed.select("doc_id", "size", "source_size", "target"), found
@@ -242,18 +243,20 @@ def mixed_documents(docs: DataFrame, **settings) -> DataFrame:
     runs = (
         pieces.withColumn("gap", F.coalesce(F.col("first_word") - F.lag(F.col("first_word") + F.col("n_words")).over(place), F.lit(0)))
         .withColumn("run", F.sum(F.signum("gap")).over(place))
-        .groupBy("doc_id", "copy", "shard", "run")
+        .groupBy("doc_id", "copy", "shard", "run", "size")
         .agg(F.min("first_word").alias("first"), F.sum("n_words").alias("words"), F.min("position").alias("position"))
         .select(
             F.col("doc_id").alias("piece_doc"),
-            F.struct("shard", F.xxhash64("shard", "position", "doc_id").alias("order"), "first", "words").alias("piece"),
+            F.struct("shard", F.xxhash64("shard", "position", "doc_id").alias("order"), "first", "words", "size").alias("piece"),
         )
     )
     names = docs.columns
     columns = [F.col(f"row.`{n}`").alias(n) for n in names]
     packed = docs.select(F.struct(*[F.col(f"`{n}`") for n in names]).alias("row"))
     joined = packed.join(runs, F.col("row.doc_id") == F.col("piece_doc"))
-    cut = cut_words(F.col("row.text"), F.col("piece.first"), F.col("piece.words"))
+    whole = F.col("piece.words") == F.col("piece.size")
+    cut = cut_words(F.when(~whole, F.col("row.text")), F.col("piece.first"), F.col("piece.words"))
+    cut = F.when(whole, F.col("row.text")).otherwise(cut)
     out = joined.select(*[cut.alias(n) if n == "text" else c for n, c in zip(names, columns)], "piece")
     mixed = out.repartition("piece.shard").sortWithinPartitions("piece.shard", "piece.order").drop("piece")
     if "n_chars" in names:
@@ -262,7 +265,7 @@ def mixed_documents(docs: DataFrame, **settings) -> DataFrame:
 
 
 def cut_words(text: Column, first: Column, words: Column) -> Column:
-    """The text from its word number `first` on, `words` words long.
+    """The text from its word number `first` on, `words` words long; null if null.
 
     White space between the words is kept; that before the first and after
     the last word of the document stays with them.
@@ -272,6 +275,9 @@ def cut_words(text: Column, first: Column, words: Column) -> Column:
     def cut(texts: pa.Array, firsts: pa.Array, counts: pa.Array) -> pa.Array:
         out = []
         for text, start, n in zip(texts.to_pylist(), firsts.to_pylist(), counts.to_pylist()):
+            if text is None:
+                out.append(None)
+                continue
             starts = [m.start() for m in re.finditer(WORD, text)]
             low = starts[start] if start else 0
             out.append(text[low : starts[start + n]] if start + n < len(starts) else text[low:])

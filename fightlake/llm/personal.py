@@ -259,17 +259,13 @@ def personal_spans(docs: DataFrame, examples: int = 5000) -> DataFrame:
     `found` has the pattern matches, `added` what the model finds beside
     them; both go by start, then kind, an index into `KINDS`. Offsets are
     code points of the whole text, ends exclusive. The model learns from
-    `examples` stretches, taken by hash. Null and empty texts have no spans;
+    about `examples` stretches, twice as many at most, taken by hash. Null and empty texts have no spans;
     each row is read on its own, so repeated ids do no harm.
     """
     scanned = materialize(_scan(docs), "personal-scan")
-    sample = (
-        scanned.select("found", F.explode("stretches").alias("stretch"))
-        .filter(F.length("stretch.text") <= 200)
-        .orderBy(F.xxhash64("stretch"), "stretch")
-        .limit(examples)
-        .collect()
-    )
+    every = scanned.select("doc_id", "found", F.explode("stretches").alias("stretch")).filter(F.length("stretch.text") <= 200)
+    one_in = max(1, every.count() // examples)
+    sample = every.filter(F.pmod(F.xxhash64("doc_id", "stretch.start"), F.lit(one_in)) == 0).select("found", "stretch").collect()
     cases = []
     for row in sample:
         start, text = row.stretch

@@ -57,10 +57,10 @@ def unit_vectors(vectors: DataFrame) -> DataFrame:
 
 
 def _pivots(units: DataFrame, per_pivot: int, most: int) -> dict[tuple[str, int], np.ndarray]:
-    """Up to `most` vectors, one in `per_pivot`, by label and dimension."""
-    count = min(most, -(-units.count() // per_pivot))
+    """One vector in `per_pivot`, about `most` at most, by label and dimension."""
+    one_in = max(per_pivot, units.count() // most)
     found: dict[tuple[str, int], list] = {}
-    for row in units.orderBy(F.xxhash64("vec_id"), "vec_id").limit(count).collect():
+    for row in units.filter(F.pmod(F.xxhash64("vec_id"), F.lit(one_in)) == 0).collect():
         found.setdefault((row.label, row.size), []).append(row.unit)
     return {key: np.array(rows) for key, rows in found.items()}
 
