@@ -26,9 +26,9 @@ VOID = frozenset(
 )
 # Start tags that end an open <p>.
 CLOSES_P = frozenset(
-    "address article aside blockquote details dialog div dl fieldset figcaption "
-    "figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr main menu nav ol p "
-    "pre section summary table ul".split()
+    "address article aside blockquote center dd details dialog dir div dl dt fieldset "
+    "figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr li listing main "
+    "menu nav ol p pre section summary table ul".split()
 )
 # Elements that bound the search for an open element to close.
 SCOPE = frozenset("applet caption html table td th marquee object template button".split())
@@ -37,6 +37,10 @@ SPECIAL = SCOPE | frozenset(
     "fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 head header hgroup "
     "li main menu nav ol p pre section summary tbody tfoot thead tr ul".split()
 )
+# A new list item ends the open one unless one of these is open inside it.
+ITEM_BOUNDS = SPECIAL - {"address", "div", "p"}
+# End tags of table parts also end what is open in the cells below them.
+TABLE_PARTS = frozenset("table tbody td tfoot th thead tr".split())
 _CLASS_SPLIT = re.compile(r"[ \t\n\x0c\r]+")
 
 
@@ -113,11 +117,11 @@ class _Builder(HTMLParser):
             if pos > 0:
                 self._pop_to(pos)
         if tag == "li":
-            pos = self._find_open(("li",), SCOPE | {"ul", "ol"})
+            pos = self._find_open(("li",), ITEM_BOUNDS)
             if pos > 0:
                 self._pop_to(pos)
         elif tag in ("dd", "dt"):
-            pos = self._find_open(("dd", "dt"), SCOPE | {"dl"})
+            pos = self._find_open(("dd", "dt"), ITEM_BOUNDS)
             if pos > 0:
                 self._pop_to(pos)
         elif tag in ("td", "th"):
@@ -142,10 +146,13 @@ class _Builder(HTMLParser):
         self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag):
-        self.text_open = False
-        bounds = SCOPE if tag in SPECIAL else SPECIAL
+        if tag in TABLE_PARTS:
+            bounds = frozenset(("table", "template", "html"))
+        else:
+            bounds = SCOPE if tag in SPECIAL else SPECIAL
         pos = self._find_open((tag,), bounds - {tag})
         if pos > 0:
+            self.text_open = False
             self._pop_to(pos)
 
     def handle_data(self, data):
@@ -156,6 +163,10 @@ class _Builder(HTMLParser):
             texts.append(data)
         self.text_open = True
 
+    def parse_marked_section(self, i, report=1):
+        # A section like <![if ...]> is a comment up to the next >.
+        return self.parse_bogus_comment(i, report)
+
     def handle_comment(self, data):
         self.text_open = False
 
@@ -173,12 +184,8 @@ def parse(html: str | None) -> Tree:
     """Build the element tree of one page."""
     b = _Builder()
     if html:
-        try:
-            b.feed(html)
-            b.close()
-        except Exception:
-            # A tokenizer failure keeps the elements read so far.
-            pass
+        b.feed(html)
+        b.close()
     t = b.tree
     # Subtree ranges: elements are numbered in document order, so the
     # subtree of i is [i, end[i]).

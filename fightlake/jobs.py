@@ -305,7 +305,7 @@ def fighter_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 
-def fighter_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+def yearly_fighter_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Elo ratings replayed by calendar year over the archive merged with the scrape."""
     from fightlake.plans.ratings import fighter_ratings as ratings
 

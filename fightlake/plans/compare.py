@@ -3,13 +3,14 @@
 The archive is the exported fight lines (29 text columns); the fresh scrape
 is the 21-column output of the crawl. Both are keyed by the URL key of
 fight_link. The scrape has one row per key; the archive may hold many lines
-per key, so joins put the archive on the streamed side and let adaptive
-execution split a hot key.
+per key, so it is reduced to one row per key before a join where its lines
+are not needed, and otherwise joined with the plain keys, where adaptive
+execution can split a hot one.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fightlake.functions.text import nullify
@@ -50,11 +51,18 @@ def scrape_vs_archive_diff(scraped: DataFrame, archive: DataFrame) -> DataFrame:
         url_key(F.col("fight_link")).alias("url_key"),
         *[F.when(F.col(c) != "", F.col(c)).alias(f"s_{c}") for c in compared],
     )
-    j = a.join(s, "url_key")
-    per_key = j.groupBy("url_key").agg(
+    # All lines agree with a value if none is missing and the least and the
+    # greatest equal it; so a summary per key is all that the join needs.
+    lines = a.groupBy("url_key").agg(
         F.count(F.lit(1)).alias("archive_lines"),
-        *[F.bool_or(~F.col(c).eqNullSafe(F.col(f"s_{c}"))).alias(f"d_{c}") for c in compared],
+        *[f(c).alias(f"{f.__name__}_{c}") for c in compared for f in (F.min, F.max, F.count)],
     )
+
+    def agrees(c: str) -> Column:
+        filled = (F.col(f"count_{c}") == F.col("archive_lines")) & (F.col(f"min_{c}") == F.col(f"s_{c}")) & (F.col(f"max_{c}") == F.col(f"s_{c}"))
+        return F.when(F.col(f"s_{c}").isNull(), F.col(f"count_{c}") == 0).otherwise(filled)
+
+    per_key = lines.join(s, "url_key").select("url_key", "archive_lines", *[(~agrees(c)).alias(f"d_{c}") for c in compared])
     names = F.array(*[F.when(F.col(f"d_{c}"), F.lit(c)) for c in compared])
     return per_key.select(
         "url_key", "archive_lines", F.array_sort(F.array_compact(names)).alias("columns_differing")
@@ -64,10 +72,10 @@ def scrape_vs_archive_diff(scraped: DataFrame, archive: DataFrame) -> DataFrame:
 def upsert_fights(archive: DataFrame, scraped: DataFrame) -> DataFrame:
     """Archive lines of keys the scrape lacks, plus every scraped row once.
 
-    The scrape holds one row per URL key. Scraped rows get the eight breakdown columns as NULL. Applying it again
-    with the same scrape gives the same table.
+    The scrape holds one row per URL key. Scraped rows get the eight breakdown
+    columns as NULL. Applying it again with the same scrape gives the same table.
     """
-    keys = scraped.select(url_key(F.col("fight_link")).alias("url_key")).distinct()
+    keys = scraped.select(url_key(F.col("fight_link")).alias("url_key"))
     kept = (
         archive.withColumn("url_key", url_key(F.col("fight_link")))
         .join(keys, "url_key", "left_anti")

@@ -177,9 +177,9 @@ class Crawl:
         earliest = linked.groupBy("url_key").agg(F.min_by(F.struct("rank", "url"), F.col("rank")).alias("e"))
         stages = F.array(F.lit("listing"), F.lit("event"), F.lit("fight"))
         frontier = earliest.select("url_key", F.get(stages, F.col("e.rank")).alias("stage"), F.col("e.url").alias("url"))
+        # One row per URL before the join, however often a URL was fetched.
         history = (
             crawl_pages.select(url_key(F.col("url")).alias("url_key"), "http_status", "fetched_at", "page_id")
-            .join(frontier.select("url_key"), "url_key", "left_semi")
             .groupBy("url_key")
             .agg(
                 F.max_by(F.col("http_status"), fetch_order()).alias("last_status"),

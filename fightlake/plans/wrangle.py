@@ -62,8 +62,11 @@ def clean_lines(df: DataFrame, missing: str = "error") -> DataFrame:
     df = nullify_tokens(df)
     if "referee" in df.columns:
         df = fill_text(df, {"referee": "Unknown"})
-    df = fill_counts(df, [c for c in COUNT_COLUMNS if c in df.columns])
-    if "date" in df.columns:
+    # Counts and dates that are typed already, as in the job's own output, stay
+    # as they are: their NULLs stand for text that could not be read.
+    as_text = {name for name, kind in df.dtypes if kind == "string"}
+    df = fill_counts(df, [c for c in COUNT_COLUMNS if c in as_text])
+    if "date" in as_text:
         df = df.withColumn("date", parse_event_date(F.col("date")))
     features = {}
     for name, inputs in FEATURES.items():

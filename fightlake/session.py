@@ -47,29 +47,12 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-# Largest input, by the optimizer's size estimate, that `spread` redistributes.
-SPREAD_LIMIT_BYTES = 2 * 1024**3
+def spread(df: DataFrame) -> DataFrame:
+    """Redistribute an input over as many tasks as the session asks for.
 
-
-def spread(df: DataFrame, limit_bytes: int = SPREAD_LIMIT_BYTES) -> DataFrame:
-    """Give a small input at least one task per core.
-
-    A table read as fewer splits than the cluster has cores (one small file
-    with a single row group, say) would be processed on a few cores only.
-    It is redistributed round-robin only when its estimated size is at most
-    `limit_bytes`, so the extra shuffle has a proven bound; a large table is
-    left as it is, and so is a streaming input. Filters and column pruning
-    still reach the scan through the redistribution.
+    `spark.fightlake.inputPartitions` helps with tables in a few small files,
+    which would otherwise be read in as few tasks. Unset, the input stays as
+    it is, which is right for large tables. Streams always do.
     """
-    if df.isStreaming:
-        return df
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    except Exception:
-        # Sessions without the RDD API or plan statistics keep the input as is.
-        return df
-    if splits >= cores or size > limit_bytes:
-        return df
-    return df.repartition(cores)
+    tasks = df.sparkSession.conf.get("spark.fightlake.inputPartitions", None)
+    return df.repartition(int(tasks)) if tasks and not df.isStreaming else df

@@ -98,3 +98,19 @@ def test_scoped_selector_includes_the_scope_itself():
 def test_unsupported_selector_is_rejected():
     with pytest.raises(ValueError):
         m.compile_selector("a[href]")
+
+
+@pytest.mark.parametrize(
+    "html, selector, want",
+    [
+        ("<a>1</a><![foo[ x ]]><a>2</a>", "a", ["1", "2"]),
+        ("<p>March </b>02</p>", "p", ["March 02"]),
+        ("<body><table><tbody><tr><td>x</tr></tbody></table><a>after</a></body>", "body > a", ["after"]),
+        ("<p>one<li>two</li>", "p", ["one"]),
+        ("<div><p>one<center>two</center></div>", "div > center", ["two"]),
+        ("<ul><li>a<section><li>b</li></section>c</li></ul>", "ul > li", ["a", "c"]),
+    ],
+)
+def test_broken_markup_is_read_as_a_browser_does(html, selector, want):
+    tree = m.parse(html)
+    assert m.texts_of(tree, m.select(tree, m.compile_selector(selector))) == want

@@ -88,13 +88,14 @@ def test_scraped_rows_skip_features_they_cannot_have(spark):
 
 
 def test_rerun_changes_nothing_and_law_holds(spark, odd_dir):
-    once = jobs.wrangle_fights(spark, odd_dir)
-    text = once.select(*[F.col(c).cast("string").alias(c) if c in EXPORT_COLUMNS else F.col(c) for c in once.columns])
-    again = wrangle_fights(text.select(*EXPORT_COLUMNS)).withColumn("date", F.col("date"))
+    once = jobs.wrangle_fights(spark, odd_dir).cache()
+    again = wrangle_fights(once)
+    assert once.filter("date IS NOT NULL").count() > 0
+    assert again.schema == once.schema
+    assert again.exceptAll(once).count() == 0 and once.exceptAll(again).count() == 0
     assert once.count() == once.distinct().count()
     report = jobs.duplicate_report(spark, odd_dir)
     assert report.filter(~((F.col("cleaned_rows") <= F.col("distinct_lines")) & (F.col("distinct_lines") <= F.col("lines")))).count() == 0
-    assert again.count() <= once.count()
 
 
 def test_event_links_pass_through(spark, odd_dir):
