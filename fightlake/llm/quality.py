@@ -27,6 +27,8 @@ from fightlake.session import materialize
 ORDER = 4
 SYMBOLS = 36
 REPEATED = b"\xff"
+# Text scored at once; the arrays for it take some 30 times as much memory.
+SLICE_BYTES = 2 << 20
 
 
 def _symbol(byte: int) -> int:
@@ -73,7 +75,7 @@ def count_grams(texts: DataFrame) -> DataFrame:
 
     def run(batches):
         total = np.zeros(SYMBOLS**ORDER, np.int64)
-        for batch in slices(batches):
+        for batch in slices(batches, SLICE_BYTES):
             number, starts, ends = grams([t or b"" for t in batch.column("text").cast(pa.binary()).to_pylist()])
             inside = np.zeros(len(number) + 1, np.int8)
             np.add.at(inside, starts, 1)
@@ -126,7 +128,7 @@ def perplexity(text: Column, model: Broadcast) -> Column:
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
         parts = []
-        for batch in slices([pa.RecordBatch.from_arrays([texts], ["text"])]):
+        for batch in slices([pa.RecordBatch.from_arrays([texts], ["text"])], SLICE_BYTES):
             number, starts, ends = grams([t or b"" for t in batch.column("text").cast(pa.binary()).to_pylist()])
             sums = np.concatenate([[0.0], np.cumsum(model.value[number], dtype=np.float64)])
             sizes = ends - starts
@@ -149,7 +151,8 @@ def fit(docs: DataFrame, trusted: DataFrame, quantile: float = 0.99, tolerance:
     lang = F.col("lang").cast("string").alias("lang")
     ids = trusted.select(F.col("doc_id").alias("trusted_id")).filter("trusted_id IS NOT NULL").distinct()
     is_trusted = F.col("doc_id") == F.col("trusted_id")
-    texts = docs.select("doc_id", "text").join(ids, is_trusted, "left_semi")
+    # Joined in the same way at every size: trusted ids grow with the corpus.
+    texts = docs.select("doc_id", "text").join(ids.hint("merge"), is_trusted, "left_semi")
     model = docs.sparkSession.sparkContext.broadcast(train(texts))
     scores = materialize(docs.select("doc_id", lang, perplexity(F.col("text"), model).alias("perplexity")), "perplexity")
     known = scores.join(ids, is_trusted, "left_semi")
