@@ -31,7 +31,8 @@ def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
 def token_table(spark: SparkSession, folder: str) -> DataFrame:
     """Offsets, lengths and checksums of all documents' token ids, read back from the files."""
     path = scratch_path(spark, "tokens")
-    tokens.write_tokens(_documents(spark, folder), path, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    tokens.write_tokens(_documents(spark, folder), path, tokenizer, reuse_encoders=True)
     return tokens.token_checksums(tokens.read_tokens(spark, path))
 
 

@@ -45,12 +45,16 @@ class TextEncoder:
         return np.array(self.full.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def _together(self, tokenizer: Tokenizer, words: list[str]) -> list[bytes]:
-        """Encode words in one call, with a digit that none of them has between."""
-        ids = np.array(tokenizer.encode(" 0 ".join(words), add_special_tokens=False).ids, "<u4")
-        ends = (4 * np.flatnonzero(ids == self.mark)).tolist() + [4 * len(ids)]
-        starts = [0, *(e + 4 for e in ends[:-1])]
-        data = ids.tobytes()
-        return [data[a:b] for a, b in zip(starts, ends)]
+        """Encode many words in a call, with a digit that none of them has between."""
+        out = []
+        for low in range(0, len(words), 10_000):
+            text = " 0 ".join(words[low : low + 10_000])
+            ids = np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+            ends = (4 * np.flatnonzero(ids == self.mark)).tolist() + [4 * len(ids)]
+            starts = [0, *(e + 4 for e in ends[:-1])]
+            data = ids.tobytes()
+            out += [data[a:b] for a, b in zip(starts, ends)]
+        return out
 
     def _learn(self, new: set[bytes]) -> None:
         """Add words; a final stop or comma is encoded apart from its word."""
@@ -82,12 +86,15 @@ class TextEncoder:
         if not self.by_word:
             found = self.full.encode_batch_fast([t.decode() for t in texts], add_special_tokens=False)
             return [np.array(f.ids, "<u4").tobytes() for f in found]
-        split = [t.split() for t in texts]
-        new = set().union(*split).difference(self.words)
+        # Texts are split twice, so that only one text's words are held at once.
+        new = set()
+        for text in texts:
+            new.update(text.split())
+        new.difference_update(self.words)
         if new:
             self._learn(new)
         find = self.words.__getitem__
-        out = [b"".join(map(find, words)) for words in split]
+        out = [b"".join(map(find, text.split())) for text in texts]
         if len(self.words) > self.keep:
             for word in new:
                 del self.words[word]
@@ -97,8 +104,10 @@ class TextEncoder:
 _encoders: dict[str, TextEncoder] = {}
 
 
-def _encoder(spec: str) -> TextEncoder:
-    """The Python worker's encoder, kept from task to task."""
+def _encoder(spec: str, reuse: bool) -> TextEncoder:
+    """An encoder for one task, or the one that the Python worker keeps for all."""
+    if not reuse:
+        return TextEncoder(spec)
     if spec not in _encoders:
         _encoders.clear()
         _encoders[spec] = TextEncoder(spec)
@@ -113,20 +122,23 @@ def write_tokens(
     encoding: str = "dictionary",
     row_group_bytes: int = 32 << 20,
     page_bytes: int = 256 << 10,
+    reuse_encoders: bool = False,
 ) -> None:
     """Encode every text and write `path` as a table that `read_tokens` reads.
 
     Each document's ids end with `end_id`; a null text has no other. Rows go
     by ascending doc_id, nulls first; rows that share an id go by their text.
     `lang` and `source`, where there are such columns, are stored beside the
-    ids; other columns are not.
+    ids; other columns are not. With `reuse_encoders`, Python workers keep
+    their encoder and its words after a task: faster, but some 200 MB for each
+    worker stay in use until the session ends.
     """
     with open(tokenizer_file, encoding="utf-8") as f:
         spec = f.read()
     end = np.array([end_id], "<u4").tobytes()
 
     def run(batches):
-        encoder, part, done = _encoder(spec), TaskContext.get().partitionId(), 0
+        encoder, part, done = _encoder(spec, reuse_encoders), TaskContext.get().partitionId(), 0
         for batch in slices(batches, 4 << 20):
             texts = [t or b"" for t in batch.column("text").cast(pa.binary()).to_pylist()]
             ids = [x + end for x in encoder.encode(texts)]
