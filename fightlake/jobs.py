@@ -15,6 +15,7 @@ from fightlake.plans import archive as A
 from fightlake.plans import compare as P
 from fightlake.plans import fights as G
 from fightlake.plans import health as H
+from fightlake.plans import judges as J
 from fightlake.plans import wrangle as W
 from fightlake.plans.crawl import Crawl, page_facts
 from fightlake.session import materialize, scratch_path
@@ -167,6 +168,10 @@ def event_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- scrape versus archive ----------------------------------------------------
 
 
+def event_streaks_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    return G.event_streaks_by_location(_crawl(spark, data_dir).event_header)
+
+
 def new_fights(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.new_fights(_crawl(spark, data_dir).fights, T.fight_stats_raw(spark, data_dir))
 
@@ -201,6 +206,15 @@ def infer_types(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def numeric_column_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the exported lines with their inferred types and summarize the numbers."""
+    lines = C.nullify_tokens(C.strip_strings(T.fight_stats_raw(spark, data_dir)))
+    inferred = materialize(C.infer_types(lines), "inferred-types")
+    # One row for each column of the export.
+    types = {r.column_name: r.inferred_type for r in inferred.collect()}
+    return C.numeric_summary(materialize(C.apply_inferred_types(lines, types), "typed-lines"), inferred)
+
+
 def apply_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.apply_types(C.nullify_tokens(T.fight_stats_raw(spark, data_dir)))
 
@@ -287,6 +301,10 @@ def strike_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.strike_accuracy(_wrangled(spark, data_dir))
 
 
+def judge_dissent(spark: SparkSession, data_dir: str) -> DataFrame:
+    return J.judge_dissent(_wrangled(spark, data_dir))
+
+
 def head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.head_to_head(_wrangled(spark, data_dir))
 

@@ -227,6 +227,51 @@ def coerce_numeric(df: DataFrame, columns: list[str]) -> DataFrame:
     )
 
 
+def apply_inferred_types(df: DataFrame, types: dict[str, str]) -> DataFrame:
+    """Numeric columns as their inferred type with gaps filled by 0, the rest as text.
+
+    `types` maps column names to types as `infer_types` gives them. Give a
+    column with whole numbers beyond 64 bits the type 'double'.
+    """
+    typed = [F.col(c) if types[c] == "string" else strip_ascii(F.col(c)).try_cast(types[c]).alias(c) for c in df.columns]
+    return fill_numeric(df.select(*typed))
+
+
+def numeric_summary(typed: DataFrame, inferred: DataFrame) -> DataFrame:
+    """Per column: gaps filled, stray text dropped, and the range of its numbers.
+
+    `typed` comes from `apply_inferred_types`, `inferred` from `infer_types`
+    over the same rows. In text columns every value that is no number is
+    dropped from the summary.
+    """
+    text = [c for c in typed.columns if c not in numeric_columns(typed)]
+    numbers = coerce_numeric(typed, text)
+    found = numbers.agg(
+        F.array(
+            *[
+                F.struct(
+                    F.lit(c).alias("column_name"),
+                    F.count(c).alias("numbers"),
+                    F.min(F.col(c).cast("double")).alias("minimum"),
+                    F.max(F.col(c).cast("double")).alias("maximum"),
+                    F.avg(F.col(c).cast("double")).alias("mean"),
+                )
+                for c in typed.columns
+            ]
+        ).alias("found")
+    ).select(F.inline("found"))
+    return inferred.join(found, "column_name").select(
+        "column_name",
+        "inferred_type",
+        F.when(F.col("numeric"), F.col("rows") - F.col("non_null")).otherwise(F.lit(0)).cast("bigint").alias("filled"),
+        F.when(F.col("numeric"), F.lit(0)).otherwise(F.col("non_null") - F.col("numbers")).cast("bigint").alias("coerced"),
+        "numbers",
+        "minimum",
+        "maximum",
+        "mean",
+    )
+
+
 def total_sig_strikes(df: DataFrame) -> DataFrame:
     """Significant strikes landed per fighter: head + body + leg, NULL if a part is NULL."""
     return df.withColumns(

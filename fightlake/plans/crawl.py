@@ -195,40 +195,30 @@ class Crawl:
         )
 
     def coverage(self) -> DataFrame:
-        """One row of counts from listing pages to kept fight rows."""
-        stored = self.facts.select("url_key")
-        events_followed = self.event_keys
-        fight_keys = self.deduped_links.select("url_key")
-        parts = [
-            self.listing_pages.select(F.lit("listing_pages").alias("m")),
-            self.event_links.select(F.lit("event_links").alias("m")),
-            events_followed.select(F.lit("events_followed").alias("m")),
-            events_followed.join(stored, "url_key", "left_anti").select(F.lit("events_without_page").alias("m")),
-            self.rejects.filter(F.col("stage") == "event").select("url").distinct().select(
-                F.lit("events_rejected").alias("m")
-            ),
-            fight_keys.select(F.lit("fight_urls_followed").alias("m")),
-            fight_keys.join(stored, "url_key", "left_anti").select(F.lit("fights_without_page").alias("m")),
-            self.rejects.filter(F.col("stage") == "fight").select("url").distinct().select(
-                F.lit("fights_rejected").alias("m")
-            ),
-            self.fights.select(F.lit("fight_rows").alias("m")),
-        ]
-        tagged = parts[0]
-        for p in parts[1:]:
-            tagged = tagged.unionByName(p)
-        names = [
-            "listing_pages",
-            "event_links",
-            "events_followed",
-            "events_without_page",
-            "events_rejected",
-            "fight_urls_followed",
-            "fights_without_page",
-            "fights_rejected",
-            "fight_rows",
-        ]
-        return tagged.agg(*[F.count_if(F.col("m") == n).cast("bigint").alias(n) for n in names])
+        """One row of counts from listing pages to kept fight rows.
+
+        Each stage joins its links with the stored pages once and is counted
+        in one aggregate.
+        """
+        no_header = X.item("date_nodes", 2).isNull() | X.item("location_nodes", 2).isNull()
+        events = self.facts.select("url_key", no_header.alias("rejected"))
+        fights = self.facts.select("url_key", (~X.has_fields(X.REQUIRED_FIELDS)).alias("rejected"))
+        listing = self.listing_pages.agg(
+            F.count(F.lit(1)).alias("listing_pages"), F.sum(F.greatest(F.size("event_hrefs"), F.lit(0))).alias("event_links")
+        )
+        event = self.event_keys.join(events, "url_key", "left").agg(
+            F.count(F.lit(1)).alias("events_followed"),
+            F.count_if(F.col("rejected").isNull()).alias("events_without_page"),
+            F.count_if("rejected").alias("events_rejected"),
+        )
+        fight = self.deduped_links.select("url_key").join(fights, "url_key", "left").agg(
+            F.count(F.lit(1)).alias("fight_urls_followed"),
+            F.count_if(F.col("rejected").isNull()).alias("fights_without_page"),
+            F.count_if("rejected").alias("fights_rejected"),
+            F.count_if(~F.col("rejected")).alias("fight_rows"),
+        )
+        counts = listing.unionByName(event, allowMissingColumns=True).unionByName(fight, allowMissingColumns=True)
+        return counts.agg(*[F.coalesce(F.max(c), F.lit(0)).cast("bigint").alias(c) for c in counts.columns])
 
     def event_fight_counts(self) -> DataFrame:
         """Per event page with a date and location: links, distinct keys, kept fights."""

@@ -103,6 +103,35 @@ def event_gaps(header: DataFrame) -> DataFrame:
     )
 
 
+def event_streaks_by_location(header: DataFrame, max_gap_days: int = 365) -> DataFrame:
+    """Runs of event dates of a location, none over `max_gap_days` after the one before.
+
+    Events are counted per location and date first, so the window sees at most
+    one row per calendar day of a location.
+    """
+    dates = (
+        header.select(strip_unicode(F.col("location")).alias("location"), parse_event_date(F.col("date")).alias("d"))
+        .filter(F.col("location").isNotNull() & F.col("d").isNotNull())
+        .groupBy("location", "d")
+        .agg(F.count(F.lit(1)).alias("events"))
+    )
+    w = Window.partitionBy("location").orderBy("d")
+    starts = F.coalesce((F.datediff(F.col("d"), F.lag("d").over(w)) > max_gap_days).cast("int"), F.lit(0))
+    return (
+        dates.withColumn("starts", starts)
+        .withColumn("run", F.sum("starts").over(w))
+        .groupBy("location", "run")
+        .agg(
+            F.min("d").alias("first_date"),
+            F.max("d").alias("last_date"),
+            F.count(F.lit(1)).alias("event_dates"),
+            F.sum("events").alias("events"),
+        )
+        .drop("run")
+        .withColumn("days", F.datediff("last_date", "first_date").cast("bigint"))
+    )
+
+
 def fighter_name_variants(raw: DataFrame) -> DataFrame:
     """Normal forms that several distinct raw names map to."""
     cells = (
