@@ -6,18 +6,34 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
+
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def pass_small_batches(spark: SparkSession, max_bytes: int = 4 << 20) -> None:
+    """Have the session pass rows to Python tasks in batches of about `max_bytes`.
+
+    A batch is held several times over, by the JVM and by Python, so batches of
+    thousands of long texts fill an executor. A size that the session already
+    has stays.
+    """
+    if spark.conf.get(BATCH_BYTES, None) is None:
+        spark.conf.set(BATCH_BYTES, str(max_bytes))
 
 
 def slices(batches: Iterable[pa.RecordBatch], max_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
     """Cut record batches into pieces of about `max_bytes`, one row at least.
 
     Long texts make a batch of many rows large; working on slices keeps the
-    memory of a task bounded by one slice and its longest row.
+    memory of a task bounded by one slice and its longest row. At the end, freed
+    memory goes back to the system, as Python workers wait for further tasks.
     """
     for batch in batches:
         rows = max(1, int(batch.num_rows * max_bytes / max(batch.nbytes, 1)))
         for start in range(0, batch.num_rows, rows):
             yield batch.slice(start, rows)
+    pa.default_memory_pool().release_unused()
 
 
 def whole_runs(batches: Iterable[pa.RecordBatch], key: str, min_rows: int = 50_000) -> Iterator[pa.Table]:

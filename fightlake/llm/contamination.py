@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fightlake.llm.arrays import slices
+from fightlake.llm.arrays import pass_small_batches, slices
 
 _MARKS = bytes.maketrans(bytes(range(33, 48)) + b":;<=>?@[\\]^_`{|}~", b" " * 32)
 
@@ -113,6 +113,7 @@ def find_leaks(
     texts on either side match nothing; rows that repeat a doc_id are
     searched each; other columns are ignored.
     """
+    pass_small_batches(docs.sparkSession)
     schema = "doc_id long, item_id long, score double, first_word long"
     rows = items.select(F.col("item_id").cast("long").alias("item_id"), "text").filter(F.length(F.trim("text")) > 0)
     count = rows.count()

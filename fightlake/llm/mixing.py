@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fightlake.llm.arrays import pass_small_batches
 from fightlake.session import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -237,6 +238,7 @@ def mixed_documents(docs: DataFrame, **settings) -> DataFrame:
     or repeated doc_id is never taken twice for one stretch: rows without an
     id are left out, and of rows that share one, each gives the stretches.
     """
+    pass_small_batches(docs.sparkSession)
     _, pieces = mix_plan(docs, **settings)
     # Neighbouring blocks that fall to the same shard and copy stay together.
     place = Window.partitionBy("doc_id", "copy", "shard").orderBy("first_word")

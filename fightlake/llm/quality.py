@@ -21,7 +21,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fightlake.llm.arrays import slices
+from fightlake.llm.arrays import pass_small_batches, slices
 from fightlake.session import materialize
 
 ORDER = 4
@@ -148,6 +148,7 @@ def fit(docs: DataFrame, trusted: DataFrame, quantile: float = 0.99, tolerance:
     languages without trusted text; and scores(doc_id, lang, perplexity) of
     all documents.
     """
+    pass_small_batches(docs.sparkSession)
     lang = F.col("lang").cast("string").alias("lang")
     ids = trusted.select(F.col("doc_id").alias("trusted_id")).filter("trusted_id IS NOT NULL").distinct()
     is_trusted = F.col("doc_id") == F.col("trusted_id")

@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fightlake.llm.arrays import join_trees, slices, whole_runs
+from fightlake.llm.arrays import join_trees, pass_small_batches, slices, whole_runs
 from fightlake.operators.graph import component_labels
 from fightlake.session import materialize
 
@@ -66,6 +66,7 @@ def fingerprints(docs: DataFrame, words: int = 3) -> DataFrame:
                 [batch.column("doc_id"), pa.array(prints.view(np.int64))], ["doc_id", "fingerprint"]
             )
 
+    pass_small_batches(docs.sparkSession)
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
         run, "doc_id long, fingerprint long"
     )

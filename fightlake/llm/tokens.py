@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.taskcontext import TaskContext
 from tokenizers import Tokenizer, normalizers
 
-from fightlake.llm.arrays import slices
+from fightlake.llm.arrays import pass_small_batches, slices
 
 
 class TextEncoder:
@@ -107,7 +107,7 @@ _encoders: dict[str, TextEncoder] = {}
 def _encoder(spec: str, reuse: bool) -> TextEncoder:
     """An encoder for one task, or the one that the Python worker keeps for all."""
     if not reuse:
-        return TextEncoder(spec)
+        return TextEncoder(spec, keep=100_000)
     if spec not in _encoders:
         _encoders.clear()
         _encoders[spec] = TextEncoder(spec)
@@ -133,6 +133,7 @@ def write_tokens(
     their encoder and its words after a task: faster, but some 200 MB for each
     worker stay in use until the session ends.
     """
+    pass_small_batches(docs.sparkSession)
     with open(tokenizer_file, encoding="utf-8") as f:
         spec = f.read()
     end = np.array([end_id], "<u4").tobytes()
