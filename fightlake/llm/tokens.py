@@ -9,20 +9,27 @@ delta-encoded.
 
 from __future__ import annotations
 
+import unicodedata
 import zlib
+from array import array
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.taskcontext import TaskContext
-from tokenizers import Tokenizer, normalizers
+from tokenizers import Tokenizer
 
 from fightlake.llm.arrays import pass_small_batches, slices
 
 
+# What a word may end with and be split from.
+TAIL = "!#$%&()*+,-./:;=?@[]^_{|}~"
+
+
 class TextEncoder:
-    """Encodes UTF-8 texts to little-endian 32-bit token ids.
+    """Encodes texts to token ids.
 
     A tokenizer that drops white space encodes each word on its own. Words
     repeat, so they are encoded once and looked up afterwards: up to `keep`
@@ -30,75 +37,86 @@ class TextEncoder:
     """
 
     def __init__(self, spec: str, keep: int = 400_000):
-        self.full = Tokenizer.from_str(spec)
-        self.lower = Tokenizer.from_str(spec)
+        self.tokenizer = Tokenizer.from_str(spec)
+        self.model = self.tokenizer.model
         self.keep = keep
-        self.words: dict[bytes, bytes] = {}
+        self.words: dict[str, bytes] = {"": b""}
         alone = [self._ids(w) for w in ("0", "a", ",", "b")]
-        self.by_word = self._ids("a ,\n 0\tb") == alone[1] + alone[2] + alone[0] + alone[3] and len(alone[0]) == 4
-        self.by_word = self.by_word and self._ids("ab,") == self._ids("AB ,")
+        self.by_word = (
+            len(alone[0]) == 4
+            and self._ids("a ,\n 0\tb") == alone[1] + alone[2] + alone[0] + alone[3]
+            and self._ids("AB,.") == self._letters("ab") + self._ids(",.")
+        )
         self.mark = np.frombuffer(alone[0], "<u4")[0]
-        # Lower-case ASCII words need no normalizing, which takes half the time.
-        self.lower.normalizer = normalizers.Sequence([])
 
     def _ids(self, text: str) -> bytes:
-        return np.array(self.full.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def _together(self, tokenizer: Tokenizer, words: list[str]) -> list[bytes]:
+    def _letters(self, word: str) -> bytes:
+        """Lower-case ASCII letters need no normalizing or splitting, which takes half the time."""
+        return array("I", [token.id for token in self.model.tokenize(word)]).tobytes()
+
+    def _together(self, words: list[str]) -> list[bytes]:
         """Encode many words in a call, with a digit that none of them has between."""
         out = []
         for low in range(0, len(words), 10_000):
             text = " 0 ".join(words[low : low + 10_000])
-            ids = np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+            ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
             ends = (4 * np.flatnonzero(ids == self.mark)).tolist() + [4 * len(ids)]
             starts = [0, *(e + 4 for e in ends[:-1])]
             data = ids.tobytes()
             out += [data[a:b] for a, b in zip(starts, ends)]
         return out
 
-    def _learn(self, new: set[bytes]) -> None:
-        """Add words; a final stop or comma is encoded apart from its word."""
-        parts = {}
-        for raw in new:
-            word = raw.decode()
-            tail = word[-1] if word[-1] in ".," and word[:-1].isalpha() else ""
-            stem = word[:-1] if tail else word
-            parts[raw] = (stem.lower() if stem.isascii() and stem.isalpha() else stem, tail)
-        stems = {stem for stem, _ in parts.values()}
-        known = {}
-        kinds: dict[str, list[str]] = {"lower": [], "full": [], "alone": []}
-        for stem in stems:
-            found = self.words.get(stem.encode())
-            if found is not None:
-                known[stem] = found
-            elif "0" in stem or "<" in stem:
-                kinds["alone"].append(stem)
-            else:
-                kinds["lower" if stem.isascii() and stem.isalpha() else "full"].append(stem)
-        for kind, tokenizer in (("lower", self.lower), ("full", self.full)):
-            if kinds[kind]:
-                known.update(zip(kinds[kind], self._together(tokenizer, kinds[kind]), strict=True))
-        known.update((stem, self._ids(stem)) for stem in kinds["alone"])
-        tails = {"": b"", ".": self._ids("."), ",": self._ids(",")}
-        self.words.update((raw, known[stem] + tails[tail]) for raw, (stem, tail) in parts.items())
-
-    def encode(self, texts: list[bytes]) -> list[bytes]:
+    def _learn(self, new: list[str]) -> None:
+        """Add words; marks after a word of letters are encoded apart from it."""
+        known: dict[str, bytes] = {}
+        others, ends = [], []
+        for word in new:
+            stem = word.rstrip(TAIL)
+            if stem.isascii() and stem.isalpha():
+                stem = stem.lower()
+                if stem not in known:
+                    known[stem] = self.words.get(stem) or self._letters(stem)
+            elif not unicodedata.normalize("NFC", stem.lower()).isalpha():
+                # Some letters turn into a letter and a mark, which joins the marks after it.
+                stem = word
+            ends.append((stem, word[len(stem) :]))
+            if stem not in known:
+                known[stem] = b""
+                others.append(stem)
+        apart = [w for w in others if "0" in w or "<" in w]
+        known.update((w, self._ids(w)) for w in apart)
+        others = [w for w in others if not ("0" in w or "<" in w)]
+        if others:
+            known.update(zip(others, self._together(others), strict=True))
+        tails = {tail: self._ids(tail) for tail in {tail for _, tail in ends}}
+        self.words.update((word, known[stem] + tails[tail]) for word, (stem, tail) in zip(new, ends))
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts end to end, and the number of each text's ids; a null text has none."""
+        texts = texts.fill_null("")
         if not self.by_word:
-            found = self.full.encode_batch_fast([t.decode() for t in texts], add_special_tokens=False)
-            return [np.array(f.ids, "<u4").tobytes() for f in found]
-        # Texts are split twice, so that only one text's words are held at once.
-        new = set()
-        for text in texts:
-            new.update(text.split())
-        new.difference_update(self.words)
-        if new:
-            self._learn(new)
-        find = self.words.__getitem__
-        out = [b"".join(map(find, text.split())) for text in texts]
+            found = self.tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
+            lists = [np.array(f.ids, "<u4") for f in found]
+            return np.concatenate([np.zeros(0, "<u4"), *lists]), np.array([len(x) for x in lists], np.int64)
+        split = pc.ascii_split_whitespace(texts)
+        coded = split.flatten().dictionary_encode()
+        words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        new = [w for w in words if w not in self.words]
+        self._learn(new)
+        found = [self.words[w] for w in words]
         if len(self.words) > self.keep:
             for word in new:
                 del self.words[word]
-        return out
+        # Word number i of the dictionary has `sizes[i]` ids from `starts[i]` on.
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        starts = np.cumsum(sizes) - sizes
+        codes = coded.indices.to_numpy()
+        ends = np.concatenate([[0], np.cumsum(sizes[codes])])
+        place = np.repeat(starts[codes] - ends[:-1], sizes[codes])
+        place += np.arange(len(place))
+        return np.frombuffer(b"".join(found), "<u4")[place], np.diff(ends[split.offsets.to_numpy()])
 
 
 _encoders: dict[str, TextEncoder] = {}
@@ -136,19 +154,16 @@ def write_tokens(
     pass_small_batches(docs.sparkSession)
     with open(tokenizer_file, encoding="utf-8") as f:
         spec = f.read()
-    end = np.array([end_id], "<u4").tobytes()
 
     def run(batches):
         encoder, part, done = _encoder(spec, reuse_encoders), TaskContext.get().partitionId(), 0
         for batch in slices(batches, 4 << 20):
-            texts = [t or b"" for t in batch.column("text").cast(pa.binary()).to_pylist()]
-            ids = [x + end for x in encoder.encode(texts)]
-            counts = np.array([len(x) // 4 for x in ids], np.int64)
+            ids, counts = encoder.encode(batch.column("text"))
+            ids = np.insert(ids, np.cumsum(counts), end_id).view(np.int32)
+            counts += 1
             offsets = np.concatenate([[0], np.cumsum(counts)])
-            lists = pa.ListArray.from_arrays(
-                pa.array(offsets, pa.int32()), pa.Array.from_buffers(pa.int32(), int(offsets[-1]), [None, pa.py_buffer(b"".join(ids))])
-            )
-            parts = pa.array(np.full(len(ids), part, np.int32))
+            lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids))
+            parts = pa.array(np.full(len(counts), part, np.int32))
             starts = pa.array(done + offsets[:-1])
             done += int(offsets[-1])
             yield pa.RecordBatch.from_arrays(

@@ -98,6 +98,7 @@ def test_token_table_equals_whole_text_encoding(spark, odd_dir, stored):
 HARD = [
     "It's 100 <|endoftext|> a<|ENDOFTEXT|>b, c.d, x.. y., .,",
     "été ́a a\xa0b c ΣΑΣ İstanbul a\x1cb\x85c",
+    "Abc.%% İ-- \u0958.. abc?! x<y >z$",
     "don't WE'LL they'Re 0 0.0 a0b 漢字かな 🙂🙂, ½ ² ٣",
     "",
 ]
