@@ -42,6 +42,10 @@ def latest_per_key(df: DataFrame, keep: list[str], key: str = "url_key") -> Data
     return df.groupBy(key).agg(best).select(key, *[F.col(f"best.{c}").alias(c) for c in keep])
 
 
+# Page numbers that one row expands to.
+SEED_BLOCK = 100_000
+
+
 def read_pages(crawl_pages: DataFrame) -> DataFrame:
     """Stored pages: per URL key, the latest successful fetch, html included.
 
@@ -83,13 +87,17 @@ def listing_page_number(url: Column) -> Column:
 def seeds_from_store(pages: DataFrame, template: str = LISTING_URL_TEMPLATE) -> DataFrame:
     """Seeds for every listing page number up to the greatest one stored.
 
-    Lazy: the bound is an aggregate, expanded with `sequence`, so no value
-    travels through the Spark driver.
+    Lazy: the bound is an aggregate, so no value travels through the Spark
+    driver. It is expanded to blocks of pages first, which are dealt to tasks,
+    so that one stray URL with a huge page number doesn't fill a task.
     """
     top = pages.select(listing_page_number(F.col("url")).alias("n")).agg(F.max("n").alias("n"))
     return (
         top.filter(F.col("n") >= 1)
-        .select(F.explode(F.sequence(F.lit(1), F.col("n"))).alias("page"))
+        .select("n", F.explode(F.sequence(F.lit(0), F.expr(f"cast((n - 1) div {SEED_BLOCK} as int)"))).alias("block"))
+        .repartition("block")
+        .withColumn("first", F.col("block") * SEED_BLOCK + 1)
+        .select(F.explode(F.expr(f"sequence(first, first + least(n - first, {SEED_BLOCK - 1}))")).alias("page"))
         .select("page", F.format_string(template, F.col("page")).alias("url"))
         .withColumn("url_key", url_key(F.col("url")))
     )

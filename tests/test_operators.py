@@ -42,3 +42,14 @@ def test_seed_urls_cover_every_page_number(spark):
     got = [(r.page, r.url, r.url_key) for r in seed_urls(spark, 3).orderBy("page").collect()]
     assert [g[0] for g in got] == [1, 2, 3]
     assert got[1][1] == "http://fightstats.example/statistics/events/completed?page=2" == got[1][2]
+
+
+def test_stored_seeds_reach_a_page_number_beyond_one_block(spark):
+    from pyspark.sql import functions as F
+
+    from fightlake.sources.pages import SEED_BLOCK, seeds_from_store
+
+    top = 2 * SEED_BLOCK + 7
+    url = "http://fightstats.example/statistics/events/completed?page="
+    seeds = seeds_from_store(spark.createDataFrame([(f"{url}{top}",), (f"{url}3",), (None,)], "url string"))
+    assert seeds.agg(F.count("page"), F.countDistinct("page"), F.min("page"), F.max("page")).first() == (top, top, 1, top)
