@@ -1,13 +1,14 @@
 """Keep documents that read like trusted text, by language-model perplexity.
 
-The model is an interpolated modified Kneser-Ney model over symbols: letters,
+Two models judge a document: one its spelling, the other its words and their
+order (see `wording`). The spelling model is an interpolated modified Kneser-Ney model over symbols: letters,
 classes of other characters, and one symbol for a word that repeats the word
 before it. Its n-grams are counted over all trusted text, sharded by n-gram,
 and joined with the totals of their contexts. There are 36 symbols and four
 orders, so the finished model has a fixed size however much text it is
 counted from, and documents are scored where they are read.
 
-A document is kept if its perplexity is not far above a high quantile of that
+A document is kept if neither perplexity is far above a high quantile of that
 of the trusted documents in its language.
 """
 
@@ -22,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fightlake.llm.arrays import pass_small_batches, slices
+from fightlake.llm.wording import text_id, word_perplexity
 from fightlake.session import materialize
 
 ORDER = 4
@@ -139,52 +141,58 @@ def perplexity(text: Column, model: Broadcast) -> Column:
     return score(text)
 
 
-def fit(docs: DataFrame, trusted: DataFrame, quantile: float = 0.99, tolerance: float = 1.5) -> tuple[Broadcast, DataFrame, DataFrame]:
+def fit(docs: DataFrame, trusted: DataFrame, quantile: float = 0.99, tolerance: float = 1.5) -> tuple[Broadcast, DataFrame, DataFrame, DataFrame]:
     """Learn from the trusted documents how their language reads.
 
-    trusted(doc_id). A language's limit is `tolerance` times the `quantile` of
-    its trusted documents. Returns the model; limits(lang, limit), where the row
-    with a null language holds for documents without a language and for
-    languages without trusted text; and scores(doc_id, lang, perplexity) of
-    all documents.
+    trusted(doc_id). A language's limits are `tolerance` times the `quantile` of
+    its trusted documents. Returns the symbol model; the word perplexity of
+    each text; limits(lang, limit, word_limit), where the row with a null
+    language holds for documents without a language and for languages without
+    trusted text; and scores(doc_id, lang, perplexity, word_perplexity) of all
+    documents.
     """
     pass_small_batches(docs.sparkSession)
     lang = F.col("lang").cast("string").alias("lang")
     ids = trusted.select(F.col("doc_id").alias("trusted_id")).filter("trusted_id IS NOT NULL").distinct()
     is_trusted = F.col("doc_id") == F.col("trusted_id")
     # Joined in the same way at every size: trusted ids grow with the corpus.
-    texts = docs.select("doc_id", "text").join(ids.hint("merge"), is_trusted, "left_semi")
+    texts = materialize(docs.select("doc_id", "text").join(ids.hint("merge"), is_trusted, "left_semi").select("text"), "trusted-texts")
     model = docs.sparkSession.sparkContext.broadcast(train(texts))
-    scores = materialize(docs.select("doc_id", lang, perplexity(F.col("text"), model).alias("perplexity")), "perplexity")
+    worded = word_perplexity(docs, texts)
+    spelled = docs.select("doc_id", lang, text_id(F.col("text")).alias("id"), perplexity(F.col("text"), model).alias("perplexity"))
+    scores = materialize(spelled.join(worded, "id", "left").drop("id"), "perplexity")
     known = scores.join(ids, is_trusted, "left_semi")
-    limit = (tolerance * F.percentile_approx("perplexity", F.lit(quantile), F.lit(10_000))).alias("limit")
-    general = known.agg(limit).select(F.lit(None).cast("string").alias("lang"), "limit")
-    limits = known.filter("lang IS NOT NULL").groupBy("lang").agg(limit).unionByName(general)
-    return model, materialize(limits, "limits"), scores
+    limit = [
+        (tolerance * F.percentile_approx(name, F.lit(quantile), F.lit(10_000))).alias(out)
+        for name, out in (("perplexity", "limit"), ("word_perplexity", "word_limit"))
+    ]
+    general = known.agg(*limit).select(F.lit(None).cast("string").alias("lang"), "limit", "word_limit")
+    limits = known.filter("lang IS NOT NULL").groupBy("lang").agg(*limit).unionByName(general)
+    return model, worded, materialize(limits, "limits"), scores
 
 
 def within_limits(scored: DataFrame, limits: DataFrame) -> DataFrame:
-    """Rows of scored(lang, perplexity, ...) within their language's limit.
+    """Rows of scored(lang, perplexity, word_perplexity, ...) within their language's limits.
 
     Texts without symbols have no perplexity and are left out. Without any
     trusted document there is no limit, and all other rows stay.
     """
-    general = limits.filter("lang IS NULL").select(F.col("limit").alias("general_limit"))
-    own = limits.filter("lang IS NOT NULL").select(F.col("lang").alias("limit_lang"), F.col("limit").alias("own_limit"))
-    limit = F.coalesce("own_limit", "general_limit", F.lit(float("inf")))
+    names = ("limit", "word_limit")
+    general = limits.filter("lang IS NULL").select(*[F.col(n).alias(f"general_{n}") for n in names])
+    own = limits.filter("lang IS NOT NULL").select(F.col("lang").alias("limit_lang"), *[F.col(n).alias(f"own_{n}") for n in names])
     # One row for each language, and one row.
     return (
         scored.join(F.broadcast(own), F.col("lang") == F.col("limit_lang"), "left")
         .join(F.broadcast(general))
-        .withColumn("limit", limit)
-        .filter(F.col("perplexity") <= F.col("limit"))
-        .drop("limit_lang", "own_limit", "general_limit")
+        .withColumns({n: F.coalesce(f"own_{n}", f"general_{n}", F.lit(float("inf"))) for n in names})
+        .filter((F.col("perplexity") <= F.col("limit")) & F.coalesce(F.col("word_perplexity") <= F.col("word_limit"), F.lit(True)))
+        .drop("limit_lang", *[f"{kind}_{n}" for kind in ("own", "general") for n in names])
     )
 
 
 def readable_scores(docs: DataFrame, trusted: DataFrame, **settings) -> DataFrame:
-    """(doc_id, lang, perplexity, limit) of the documents that are kept."""
-    _, limits, scores = fit(docs, trusted, **settings)
+    """(doc_id, lang, perplexity, word_perplexity, limit, word_limit) of the documents that are kept."""
+    *_, limits, scores = fit(docs, trusted, **settings)
     return within_limits(scores, limits)
 
 
@@ -194,9 +202,12 @@ def readable_documents(docs: DataFrame, trusted: DataFrame, **settings) -> DataF
     Null and empty texts are not kept. Rows that repeat a doc_id are judged
     each by its own text.
     """
-    model, limits, _ = fit(docs, trusted, **settings)
+    model, worded, limits, _ = fit(docs, trusted, **settings)
     names = [F.col(f"`{n}`") for n in docs.columns]
     scored = docs.select(
-        F.struct(*names).alias("row"), F.col("lang").cast("string").alias("lang"), perplexity(F.col("text"), model).alias("perplexity")
+        F.struct(*names).alias("row"),
+        F.col("lang").cast("string").alias("lang"),
+        text_id(F.col("text")).alias("id"),
+        perplexity(F.col("text"), model).alias("perplexity"),
     )
-    return within_limits(scored, limits).select("row.*")
+    return within_limits(scored.join(worded, "id", "left"), limits).select("row.*")

@@ -287,6 +287,26 @@ def test_quality_on_documents_held_out_from_training(spark, sf_mid):
     assert np.mean(good) > 0.97 and np.mean(bad) < 0.1
 
 
+@pytest.mark.parametrize("first_letter, gap", [("a", " "), ("а", " "), ("一", "")])
+def test_quality_needs_known_words_in_a_likely_order(spark, first_letter, gap):
+    # Made-up languages in three scripts: each word has three that may follow it.
+    rng = np.random.default_rng(3)
+    letters = [chr(ord(first_letter) + i) for i in range(26)]
+    spell = lambda: "".join(rng.choice(letters, 5)) if gap else chr(ord(first_letter) + int(rng.integers(5000)))
+    words = [spell() for _ in range(300)]
+    follow = rng.integers(0, 300, (300, 3))
+
+    def prose(at=0):
+        return [words[at := follow[at, rng.integers(3)]] for _ in range(200)]
+
+    texts = [gap.join(prose()) for _ in range(120)]
+    shuffled = [gap.join(rng.permutation(prose())) for _ in range(10)]
+    gibberish = [gap.join(spell() for _ in range(200)) for _ in range(10)]
+    docs = table(spark, texts + shuffled + gibberish)
+    kept = {r.doc_id for r in quality.readable_documents(docs, spark.range(100).toDF("doc_id")).collect()}
+    assert len(kept & set(range(120))) >= 117 and not kept & set(range(120, 140))
+
+
 def test_model_is_a_distribution_over_the_next_symbol(spark):
     model = quality.train(table(spark, ["the cat sat on the mat. The dog, too!", "a b a b", None, ""]))
     assert np.allclose(np.exp(model.astype(float)).reshape(-1, quality.SYMBOLS).sum(axis=1), 1, atol=1e-4)
