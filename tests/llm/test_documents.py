@@ -222,6 +222,17 @@ def test_repeated_passages_equal_plain_grouping(spark):
     assert kept == {0: texts[0], 1: "other", 2: texts[2], 3: "", 4: None, 5: ""}
 
 
+def test_passages_inside_edited_lines_are_found(spark):
+    first, second, third = (" ".join(f"{c}{i}" for i in range(20)) + "." for c in "abc")
+    texts = [f"{first} {second} {third}", f"Start here. {first} {second} {third.replace('c9', 'new')}\nnext", f"x.\n{second} {third}\n  y"]
+    found = passages.repeated_passages(table(spark, texts))
+    got = {(r.doc_id, r.start, r.end, r.words) for r in found.collect()}
+    n = len(f"{first} {second}")
+    assert got == {(1, 12, 12 + n, 40), (2, 3, 3 + len(f"{second} {third}"), 40)}
+    kept = {r.doc_id: r.text for r in passages.remove_passages(table(spark, texts), found).collect()}
+    assert kept == {0: texts[0], 1: f"Start here. {third.replace('c9', 'new')}\nnext", 2: "x.\n  y"}
+
+
 def plain_targets(sizes, weights=(5, 2, 1)):
     names = sorted(sizes, key=lambda s: (s is None, s or ""))
     weight = {s: weights[i % 3] for i, s in enumerate(names)}
