@@ -8,9 +8,10 @@ means that the passage has all terms of the item.
 Most passages match nothing, and block-max WAND skips them: items lie in
 small blocks, each block knows the largest score that a term can add to any
 of its items, and a block is opened only if these bounds reach the
-threshold. Items above the threshold are then verified: both the question
-(all but the last sentence) and the answer (the last sentence) must share
-enough five-word shingles with the document's passage.
+threshold. Items above the threshold are then verified: the whole item must
+share most of its word pairs with the document's passage, and the question
+(all but the last sentence) and the answer (the last sentence) each a good
+part of theirs. So an edited word hides no item, and a question alone is none.
 
 The index is small and the corpus is not, so the index travels: it is cut
 into shards of a fixed number of items, each held by every task for one pass
@@ -29,6 +30,8 @@ from pyspark.sql import functions as F
 
 from fightlake.llm.arrays import pass_small_batches, slices
 
+# The share of a question's or an answer's word pairs, relative to that of the whole item.
+_PART = 0.625
 _MARKS = bytes.maketrans(bytes(range(33, 48)) + b":;<=>?@[\\]^_`{|}~", b" " * 32)
 
 
@@ -37,7 +40,7 @@ def terms(text: str) -> list[bytes]:
     return text.lower().encode().translate(_MARKS).split()
 
 
-def _shingles(words: list[bytes], n: int = 5) -> set[bytes]:
+def _shingles(words: list[bytes], n: int = 2) -> set[bytes]:
     n = min(n, len(words))
     return {b" ".join(words[i : i + n]) for i in range(len(words) - n + 1)} if words else set()
 
@@ -53,8 +56,8 @@ class ItemIndex:
         for _, text in items:
             sentences = [s for s in re.split(r"(?<=[.!?])\s+|\n+", text) if terms(s)]
             question, answer = " ".join(sentences[:-1]), sentences[-1]
-            sizes = [min(5, len(terms(x))) for x in (question, answer)]
-            self.parts.append([(_shingles(terms(x)), n) for x, n in zip((question, answer), sizes) if n])
+            parts = [(terms(text), 1.0), (terms(question), _PART), (terms(answer), _PART)]
+            self.parts.append([(_shingles(part), min(2, len(part)), share) for part, share in parts if part])
         self.vocabulary = {w: i for i, w in enumerate(sorted(set().union(*words)))}
         counts = np.zeros((len(self.vocabulary), len(items)), np.float32)
         for column, found in enumerate(words):
@@ -100,7 +103,7 @@ class ItemIndex:
         return found
 
     def _overlaps(self, item: int, passage: list[bytes], least: float) -> bool:
-        return all(len(part & _shingles(passage, n)) >= least * len(part) for part, n in self.parts[item])
+        return all(len(part & _shingles(passage, n)) >= least * share * len(part) for part, n, share in self.parts[item])
 
 
 def find_leaks(

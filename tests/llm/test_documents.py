@@ -337,6 +337,16 @@ def test_leaked_items_are_found_and_other_documents_are_not(spark, sf_mid):
     assert got == {(d, i) for d, text in docs.items() for i, item in items.items() if item in text}
 
 
+def test_leaks_with_an_edited_answer_are_found(spark):
+    # Made-up benchmark items.
+    question = "Which of the two old bridges over the northern river was closed to carts after the great flood of that year?"
+    answers = ["The narrow stone bridge near the mill was closed first.", "The wooden bridge was first."]
+    items = spark.createDataFrame([(i, f"{question} {a}") for i, a in enumerate(answers)], "item_id long, text string")
+    texts = [f"{question} The narrow stone bridge beside the mill was closed first.", f"{question} The wooden gate was first.", f"{question} Nobody knows."]
+    got = {(r.doc_id, r.item_id) for r in contamination.find_leaks(table(spark, texts), items).collect()}
+    assert {(0, 0), (1, 1)} <= got and not {d for d, _ in got} & {2}
+
+
 def test_block_bounds_skip_no_item_above_the_threshold():
     rng = np.random.default_rng(2)
     vocabulary = [f"t{i}" for i in range(60)]
