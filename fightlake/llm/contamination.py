@@ -20,6 +20,7 @@ over the documents. Texts are never shuffled.
 
 from __future__ import annotations
 
+import pickle
 import re
 from functools import reduce
 
@@ -45,30 +46,48 @@ def _shingles(words: list[bytes], n: int = 2) -> set[bytes]:
     return {b" ".join(words[i : i + n]) for i in range(len(words) - n + 1)} if words else set()
 
 
+def _parts(text: str) -> list[tuple[list[bytes], float]]:
+    """An item's words, its question's and its answer's, with the share each must match."""
+    sentences = [s for s in re.split(r"(?<=[.!?])\s+|\n+", text) if terms(s)]
+    parts = [(terms(text), 1.0), (terms(" ".join(sentences[:-1])), _PART), (terms(sentences[-1]), _PART)]
+    return [(words, share) for words, share in parts if words]
+
+
+def _entries(cuts: np.ndarray, lists: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of all entries of the given lists, and which of the lists each is from."""
+    sizes = cuts[lists + 1] - cuts[lists]
+    owner = np.repeat(np.arange(len(lists)), sizes)
+    return owner, np.arange(len(owner)) + (cuts[lists] - np.cumsum(sizes) + sizes)[owner]
+
+
 class ItemIndex:
-    """BM25 impacts of one shard of items, relative to each item's own score."""
+    """BM25 impacts of one shard of items, relative to each item's own score.
+
+    Holds an entry for each word of each item, sorted by word: `word`, `item`
+    and `impact`; and one for each word of each block, with its largest impact.
+    """
 
     def __init__(self, items: list[tuple[int, str]], block: int = 4, k1: float = 1.2, b: float = 0.75):
         words = [terms(text) for _, text in items]
         self.ids = [item for item, _ in items]
+        self.texts = [text for _, text in items]
         self.window = 2 * max(map(len, words))
-        self.parts = []
-        for _, text in items:
-            sentences = [s for s in re.split(r"(?<=[.!?])\s+|\n+", text) if terms(s)]
-            question, answer = " ".join(sentences[:-1]), sentences[-1]
-            parts = [(terms(text), 1.0), (terms(question), _PART), (terms(answer), _PART)]
-            self.parts.append([(_shingles(part), min(2, len(part)), share) for part, share in parts if part])
         self.vocabulary = {w: i for i, w in enumerate(sorted(set().union(*words)))}
-        counts = np.zeros((len(self.vocabulary), len(items)), np.float32)
-        for column, found in enumerate(words):
-            np.add.at(counts[:, column], [self.vocabulary[w] for w in found], 1)
-        held = (counts > 0).sum(axis=1)
-        rarity = np.log1p((len(items) - held + 0.5) / (held + 0.5))
         lengths = np.array([len(w) for w in words])
-        self.impact = rarity[:, None] * counts * (k1 + 1) / (counts + k1 * (1 - b + b * lengths / lengths.mean()))
-        self.impact = (self.impact / self.impact.sum(axis=0)).astype(np.float32)
-        self.block = block
-        self.block_max = np.maximum.reduceat(self.impact, np.arange(0, len(items), block), axis=1)
+        held = np.fromiter((self.vocabulary[w] for found in words for w in found), np.int64, lengths.sum())
+        places, n = np.unique(held * len(items) + np.repeat(np.arange(len(items)), lengths), return_counts=True)
+        self.word, self.item = np.divmod(places, len(items))
+        holders = np.bincount(self.word)
+        rarity = np.log1p((len(items) - holders + 0.5) / (holders + 0.5))
+        impact = rarity[self.word] * n * (k1 + 1) / (n + k1 * (1 - b + b * lengths[self.item] / lengths.mean()))
+        self.impact = impact / np.bincount(self.item, impact)[self.item]
+        lists = np.arange(len(self.vocabulary) + 1)
+        self.cuts = np.searchsorted(self.word, lists)
+        self.blocks = -(-len(items) // block)
+        places, first = np.unique(self.word * self.blocks + self.item // block, return_index=True)
+        word, self.block = np.divmod(places, self.blocks)
+        self.block_max = np.maximum.reduceat(self.impact, first)
+        self.block_cuts = np.searchsorted(word, lists)
 
     def search(self, words: list[bytes], threshold: float, overlap: float) -> dict[int, tuple[float, int]]:
         """Items found in a document: index of item -> (score, first word of the passage)."""
@@ -83,27 +102,39 @@ class ItemIndex:
         pairs = np.unique(at // half * len(self.vocabulary) + term[at])
         step, term = np.divmod(pairs, len(self.vocabulary))
         cuts = np.searchsorted(step, np.arange(steps + 1))
-        bounds = np.zeros((steps + 1, self.block_max.shape[1]), np.float32)
-        full = np.flatnonzero(np.diff(cuts))
-        for low in range(0, len(full), 512):
-            some = full[low : low + 512]
-            first, last = cuts[some[0]], cuts[some[-1] + 1]
-            bounds[some] = np.add.reduceat(self.block_max[term[first:last]], cuts[some] - first, axis=0)
         found: dict[int, tuple[float, int]] = {}
-        for i, block in zip(*np.nonzero(bounds[:-1] + bounds[1:] >= threshold)):
-            inside = np.unique(term[cuts[i] : cuts[min(i + 2, steps)]])
-            items = slice(block * self.block, (block + 1) * self.block)
-            if self.block_max[inside, block].sum() < threshold:
-                continue
-            scores = self.impact[inside, items].sum(axis=0)
-            for offset in np.flatnonzero(scores >= threshold):
-                item, score = int(block * self.block + offset), float(scores[offset])
-                if score > found.get(item, (0.0, 0))[0] and self._overlaps(item, words[i * half : (i + 2) * half], overlap):
-                    found[item] = (score, int(i * half))
+        for low in range(0, steps, 64):
+            # One step more, for the passage that starts in the last one.
+            high = min(low + 65, steps)
+            owner, entry = _entries(self.block_cuts, term[cuts[low] : cuts[high]])
+            place = (step[cuts[low] : cuts[high]] - low)[owner] * self.blocks + self.block[entry]
+            bounds = np.bincount(place, self.block_max[entry], 66 * self.blocks).reshape(66, -1)
+            # Sums in another order may differ in their last digits.
+            likely = (bounds[:64] + bounds[1:65] >= threshold - 1e-9).any(axis=1)
+            for i in low + np.flatnonzero(likely[: steps - low]):
+                inside = np.unique(term[cuts[i] : cuts[min(i + 2, steps)]])
+                _, entry = _entries(self.cuts, inside)
+                scores = np.bincount(self.item[entry], self.impact[entry])
+                for item in np.flatnonzero(scores >= threshold).tolist():
+                    score = float(scores[item])
+                    if score > found.get(item, (0.0, 0))[0] and self._overlaps(item, words[i * half : (i + 2) * half], overlap):
+                        found[item] = (score, int(i * half))
         return found
 
     def _overlaps(self, item: int, passage: list[bytes], least: float) -> bool:
-        return all(len(part & _shingles(passage, n)) >= least * share * len(part) for part, n, share in self.parts[item])
+        for words, share in _parts(self.texts[item]):
+            part = _shingles(words)
+            if len(part & _shingles(passage, min(2, len(words)))) < least * share * len(part):
+                return False
+        return True
+
+
+def _build(batches):
+    """The pickled index of a shard of items(item_id, text); none for a shard without words."""
+    rows = [(r["item_id"], r["text"]) for batch in batches for r in batch.to_pylist()]
+    held = sorted((item, text) for item, text in rows if item is not None and terms(text))
+    if held:
+        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(ItemIndex(held))], pa.binary())], ["index"])
 
 
 def find_leaks(
@@ -124,10 +155,11 @@ def find_leaks(
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
 
     def search(shard: DataFrame) -> DataFrame | None:
-        held = sorted((r.item_id, r.text) for r in shard.collect() if r.item_id is not None and terms(r.text))
-        if not held:
+        # A shard has a fixed number of items, so one task builds its index.
+        built = shard.repartition(1).mapInArrow(_build, "index binary").collect()
+        if not built:
             return None
-        index = docs.sparkSession.sparkContext.broadcast(ItemIndex(held))
+        index = docs.sparkSession.sparkContext.broadcast(pickle.loads(built[0]["index"]))
 
         def run(batches):
             for batch in slices(batches):

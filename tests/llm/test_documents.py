@@ -352,17 +352,26 @@ def test_block_bounds_skip_no_item_above_the_threshold():
     vocabulary = [f"t{i}" for i in range(60)]
     items = [(i, " ".join(rng.choice(vocabulary, rng.integers(4, 12)))) for i in range(30)]
     index = contamination.ItemIndex(items)
+    impact = np.zeros((len(index.vocabulary), len(items)))
+    impact[index.word, index.item] = index.impact
     words = [w.encode() for w in rng.choice(vocabulary, 3000)]
     want, half = {}, index.window // 2
     for at in range(0, len(words), half):
         inside = {index.vocabulary[w] for w in words[at : at + 2 * half] if w in index.vocabulary}
-        for item, score in enumerate(index.impact[sorted(inside)].sum(axis=0)):
+        for item, score in enumerate(impact[sorted(inside)].sum(axis=0)):
             if score >= 0.5:
                 want[item] = max(want.get(item, 0), score)
     got = {item: score for item, (score, _) in index.search(words, 0.5, 0.0).items()}
     assert got.keys() == want.keys() and all(np.isclose(got[i], want[i], atol=1e-5) for i in want)
 
 
+def test_index_grows_with_the_words_of_its_items():
+    items = [(i, " ".join(f"w{i}x{k}" for k in range(12))) for i in range(2000)]
+    index = contamination.ItemIndex(items)
+    assert sum(x.nbytes for x in vars(index).values() if isinstance(x, np.ndarray)) < 100 * 12 * 2000
+    assert index.search(items[7][1].encode().split(), 0.6, 0.8).keys() == {7}
+
+
 @pytest.mark.parametrize("texts", [[], [None, "", "no leak here at all"]])
 def test_no_leaks_in_odd_rows(spark, texts):
     items = spark.createDataFrame([(1, None), (2, ""), (None, "null id"), (3, "what is this? an item.")], "item_id long, text string")
