@@ -211,7 +211,7 @@ def numeric_column_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = C.nullify_tokens(C.strip_strings(T.fight_stats_raw(spark, data_dir)))
     inferred = materialize(C.infer_types(lines), "inferred-types")
     # One row for each column of the export.
-    types = {r.column_name: r.inferred_type for r in inferred.collect()}
+    types = C.widen_types(lines, {r.column_name: r.inferred_type for r in inferred.collect()})
     return C.numeric_summary(materialize(C.apply_inferred_types(lines, types), "typed-lines"), inferred)
 
 

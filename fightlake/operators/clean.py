@@ -227,11 +227,20 @@ def coerce_numeric(df: DataFrame, columns: list[str]) -> DataFrame:
     )
 
 
+def widen_types(df: DataFrame, types: dict[str, str]) -> dict[str, str]:
+    """`types` with 'double' for bigint columns that hold a number beyond 64 bits."""
+    whole = [c for c in df.columns if types[c] == "bigint"]
+    if not whole:
+        return types
+    beyond = df.agg(*[F.bool_or(F.col(c).isNotNull() & strip_ascii(F.col(c)).try_cast("bigint").isNull()).alias(c) for c in whole]).first()
+    return types | {c: "double" for c in whole if beyond[c]}
+
+
 def apply_inferred_types(df: DataFrame, types: dict[str, str]) -> DataFrame:
     """Numeric columns as their inferred type with gaps filled by 0, the rest as text.
 
-    `types` maps column names to types as `infer_types` gives them. Give a
-    column with whole numbers beyond 64 bits the type 'double'.
+    `types` maps column names to types as `infer_types` gives them. For columns
+    with whole numbers beyond 64 bits, pass them through `widen_types` first.
     """
     typed = [F.col(c) if types[c] == "string" else strip_ascii(F.col(c)).try_cast(types[c]).alias(c) for c in df.columns]
     return fill_numeric(df.select(*typed))

@@ -2,6 +2,8 @@
 
 from datetime import datetime
 
+from pyspark.sql import functions as F
+
 from fightlake import jobs
 from fightlake.operators.clean import apply_inferred_types, infer_types, numeric_summary
 from fightlake.plans.fights import event_gaps, event_streaks_by_location
@@ -55,3 +57,12 @@ def test_stored_lines_are_summarized(spark, odd_dir):
     assert len(rows) == 29
     assert all(r.numbers == total for r in rows if r.inferred_type != "string")
     assert jobs.judge_dissent(spark, odd_dir).filter("dissents > scorecards").count() == 0
+
+
+def test_numbers_beyond_64_bits_stay_in_the_summary(spark, odd_dir, tmp_path):
+    lines = spark.read.parquet(f"{odd_dir}/fight_stats_raw.parquet").limit(2)
+    name = next(c for c, kind in lines.dtypes if kind == "string" and c != "fight_link")
+    # Made-up values.
+    lines.withColumn(name, F.lit("12345678901234567890")).write.parquet(f"{tmp_path}/fight_stats_raw.parquet")
+    row = jobs.numeric_column_summary(spark, str(tmp_path)).filter(F.col("column_name") == name).first()
+    assert (row.inferred_type, row.filled, row.minimum, row.maximum) == ("bigint", 0, 12345678901234567890.0, 12345678901234567890.0)
