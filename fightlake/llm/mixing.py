@@ -126,6 +126,11 @@ def _source_key(source: Column) -> Column:
     return F.coalesce(F.concat(F.lit("0"), source.cast("string")), F.lit("1"))
 
 
+def _scaled(number: str, times: str, over: str, less: int = 0) -> str:
+    """SQL for (number * times - less) div over, where the product may exceed 64 bits."""
+    return f"(cast({number} as decimal(38, 0)) * {times} - {less}) div {over}"
+
+
 def mix_plan(
     docs: DataFrame,
     weights: tuple[int, ...] = (5, 2, 1),
@@ -180,16 +185,16 @@ def mix_plan(
         .withColumn("start", F.col("base") + F.col("upto") - F.col("size"))
     )
     # Block i holds the source's words from i * source_size div blocks on.
-    first = F.expr("((start + 1) * blocks - 1) div source_size")
-    last = F.expr("((start + size) * blocks - 1) div source_size")
+    first = F.expr(_scaled("start + 1", "blocks", "source_size", less=1))
+    last = F.expr(_scaled("start + size", "blocks", "source_size", less=1))
     pieces = (
         placed.filter("size > 0 AND quota > 0")
         .withColumn("block", F.explode(F.sequence(first, last)))
         .withColumn("copy", F.explode(F.expr("sequence(0L, (quota - 1) div blocks)")))
         .withColumn("position", F.expr(f"copy * blocks + (block * ({STRIDE}L % blocks) + copy) % blocks"))
         .filter("position < quota")
-        .withColumn("low_word", F.expr("greatest(start, block * source_size div blocks)"))
-        .withColumn("high_word", F.expr("least(start + size, (block + 1) * source_size div blocks)"))
+        .withColumn("low_word", F.expr(f"greatest(start, {_scaled('block', 'source_size', 'blocks')})"))
+        .withColumn("high_word", F.expr(f"least(start + size, {_scaled('block + 1', 'source_size', 'blocks')})"))
         .filter("high_word > low_word")
     )
     # A shard's range of positions is looked up by the stretches it touches.

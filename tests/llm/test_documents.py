@@ -280,6 +280,13 @@ def test_mixed_documents_hold_the_words_taken(spark):
     assert max(words.values()) == 2
 
 
+def test_blocks_of_very_large_sources(spark):
+    size, blocks = 500 * 10**9, 10**9 - 1
+    row = spark.range(1).selectExpr(f"{size}L as size", f"{blocks}L as blocks")
+    found = row.selectExpr(mixing._scaled("size", "blocks", "size", less=1), mixing._scaled("blocks - 1", "size", "blocks")).first()
+    assert tuple(found) == ((size * blocks - 1) // size, (blocks - 1) * size // blocks)
+
+
 def test_quotas_are_split_exactly():
     quotas = np.array([500, 0, 30, 7])
     dealt = mixing.split_quotas(quotas, 6, np.random.default_rng(0))
