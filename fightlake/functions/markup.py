@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_left
+from collections import defaultdict
 from html.parser import HTMLParser
 
 VOID = frozenset(
@@ -47,7 +48,7 @@ _CLASS_SPLIT = re.compile(r"[ \t\n\x0c\r]+")
 class Tree:
     """Elements in document order; index 0 is the document itself."""
 
-    __slots__ = ("tag", "parent", "nth", "end", "attrs", "texts", "_classes", "by_tag")
+    __slots__ = ("tag", "parent", "nth", "end", "attrs", "texts", "nodes", "first_node", "_classes", "by_tag")
 
     def __init__(self):
         self.tag = ["#document"]
@@ -56,6 +57,10 @@ class Tree:
         self.end = [0]
         self.attrs = [{}]
         self.texts = [[]]
+        # Text nodes in document order as (element, place in its texts), and
+        # for each element the number of text nodes before it.
+        self.nodes = []
+        self.first_node = [0]
         self._classes = [frozenset()]
         self.by_tag = {}
 
@@ -75,6 +80,8 @@ class _Builder(HTMLParser):
         self.stack = [0]
         self.child_count = [0]
         self.text_open = False
+        # Places in the stack of the open elements of each tag.
+        self.open = defaultdict(list)
 
     def _open(self, tag, attrs):
         t = self.tree
@@ -92,24 +99,28 @@ class _Builder(HTMLParser):
                 first[k] = "" if v is None else v
         t.attrs.append(first)
         t.texts.append([])
+        t.first_node.append(len(t.nodes))
         t._classes.append(None)
         t.by_tag.setdefault(tag, []).append(i)
         self.text_open = False
         if tag not in VOID:
+            self.open[tag].append(len(self.stack))
             self.stack.append(i)
 
     def _pop_to(self, index):
         while len(self.stack) > index:
-            self.stack.pop()
+            self.open[self.tree.tag[self.stack.pop()]].pop()
+
+    def _innermost(self, tags):
+        return max((self.open[tag][-1] for tag in tags if self.open.get(tag)), default=0)
 
     def _find_open(self, tags, bounds):
-        for pos in range(len(self.stack) - 1, 0, -1):
-            tag = self.tree.tag[self.stack[pos]]
-            if tag in tags:
-                return pos
-            if tag in bounds:
-                return -1
-        return -1
+        """Place of the innermost open element of `tags`, if no `bounds` element is open inside it."""
+        pos = len(self.stack) - 1
+        if pos and self.tree.tag[self.stack[pos]] in tags:
+            return pos
+        pos = self._innermost(tags)
+        return pos if pos and pos >= self._innermost(bounds) else -1
 
     def _close_implied(self, tag):
         if tag in CLOSES_P:
@@ -156,10 +167,12 @@ class _Builder(HTMLParser):
             self._pop_to(pos)
 
     def handle_data(self, data):
-        texts = self.tree.texts[self.stack[-1]]
+        element = self.stack[-1]
+        texts = self.tree.texts[element]
         if self.text_open and texts:
             texts[-1] += data
         else:
+            self.tree.nodes.append((element, len(texts)))
             texts.append(data)
         self.text_open = True
 
@@ -234,8 +247,12 @@ def _matches(t: Tree, i: int, step) -> bool:
     return True
 
 
-def _chain(t: Tree, i: int, steps, k: int, lo: int, hi: int) -> bool:
-    """Does element i match steps[k], with steps[:k] matched by ancestors in [lo, hi)?"""
+def _chain(t: Tree, i: int, steps, k: int, lo: int, hi: int, seen: dict) -> bool:
+    """Does element i match steps[k], with steps[:k] matched by ancestors in [lo, hi)?
+
+    `seen` keeps, for elements already asked about, whether they or an
+    ancestor match a part of the chain, so deep nesting is climbed once.
+    """
     if not _matches(t, i, steps[k]):
         return False
     if k == 0:
@@ -243,12 +260,17 @@ def _chain(t: Tree, i: int, steps, k: int, lo: int, hi: int) -> bool:
     comb = steps[k][0]
     p = t.parent[i]
     if comb == ">":
-        return lo <= p < hi and p > 0 and _chain(t, p, steps, k - 1, lo, hi)
-    while p > 0 and lo <= p < hi:
-        if _chain(t, p, steps, k - 1, lo, hi):
-            return True
+        return lo <= p < hi and p > 0 and _chain(t, p, steps, k - 1, lo, hi, seen)
+    found, climbed = False, []
+    while p > 0 and lo <= p < hi and not found:
+        if (p, k) in seen:
+            found = seen[p, k]
+            break
+        climbed.append((p, k))
+        found = _chain(t, p, steps, k - 1, lo, hi, seen)
         p = t.parent[p]
-    return False
+    seen.update(dict.fromkeys(climbed, found))
+    return found
 
 
 def select(t: Tree, steps, scopes=None):
@@ -260,13 +282,13 @@ def select(t: Tree, steps, scopes=None):
     tag = steps[last][1]
     candidates = t.by_tag.get(tag, []) if tag is not None else None
     for s in scopes:
-        lo, hi = s, t.end[s]
+        lo, hi, seen = s, t.end[s], {}
         if candidates is None:
             pool = range(max(lo, 1), hi)
         else:
             pool = candidates[bisect_left(candidates, lo) : bisect_left(candidates, hi)]
         for i in pool:
-            if _chain(t, i, steps, last, lo, hi):
+            if _chain(t, i, steps, last, lo, hi, seen):
                 out.append(i)
     return out
 
@@ -279,18 +301,64 @@ def texts_of(t: Tree, elements):
     return out
 
 
+def content_of(t: Tree, i: int, without: int | None = None) -> str:
+    """All text inside an element in document order, leaving out one descendant's."""
+    parts = []
+    for number in range(t.first_node[i], len(t.nodes)):
+        element, place = t.nodes[number]
+        if not i <= element < t.end[i]:
+            break
+        if without is None or not without <= element < t.end[without]:
+            parts.append(t.texts[element][place])
+    return "".join(parts)
+
+
+def child_of(t: Tree, i: int, tag: str) -> int | None:
+    """The first child of an element with this tag."""
+    same = t.by_tag.get(tag, [])
+    inside = range(bisect_left(same, i), bisect_left(same, t.end[i]))
+    return next((same[j] for j in inside if t.parent[same[j]] == i), None)
+
+
+def labels_of(t: Tree, elements, tag: str):
+    """Text of each element's first `tag` child, or "" without one."""
+    children = [child_of(t, i, tag) for i in elements]
+    return ["" if child is None else content_of(t, child) for child in children]
+
+
+def unlabelled_of(t: Tree, elements, tag: str):
+    """Text of each element outside its first `tag` child."""
+    return [content_of(t, i, child_of(t, i, tag)) for i in elements]
+
+
 def attrs_of(t: Tree, elements, name: str):
     """Values of an attribute, skipping elements without it."""
     return [t.attrs[i][name] for i in elements if name in t.attrs[i]]
 
 
+def _lister(what: str):
+    if what == "text":
+        return texts_of
+    if what == "content":
+        return lambda t, elements: [content_of(t, i) for i in elements]
+    if what.startswith("@"):
+        return lambda t, elements: attrs_of(t, elements, what[1:])
+    kind, tag = what.split()
+    listed = {"label": labels_of, "beside": unlabelled_of}[kind]
+    return lambda t, elements: listed(t, elements, tag)
+
+
 def batch_extractor(specs, keep, html_col):
     """A `mapInArrow` function: parse `html_col` once per row and add one
-    list<string> column per spec, keeping the `keep` columns."""
+    list<string> column per spec, keeping the `keep` columns.
+
+    A spec ends with what to list: "text" (direct text nodes), "content" (an
+    element's whole text), "label TAG" (that of its first TAG child), "beside
+    TAG" (the text around that child) or "@NAME" (an attribute).
+    """
     compiled = []
     for name, scope, selector, what in specs:
-        attr = what[1:] if what.startswith("@") else None
-        compiled.append((name, scope, compile_selector(scope) if scope else None, compile_selector(selector), attr))
+        compiled.append((name, scope, compile_selector(scope) if scope else None, compile_selector(selector), _lister(what)))
 
     def run(batches):
         import pyarrow as pa
@@ -302,7 +370,7 @@ def batch_extractor(specs, keep, html_col):
             for html in htmls:
                 t = parse(html)
                 scopes = {}
-                for j, (_, scope, scope_steps, steps, attr) in enumerate(compiled):
+                for j, (_, scope, scope_steps, steps, listed) in enumerate(compiled):
                     if scope_steps is None:
                         within = None
                     else:
@@ -310,7 +378,7 @@ def batch_extractor(specs, keep, html_col):
                         if within is None:
                             within = scopes[scope] = select(t, scope_steps)
                     els = select(t, steps, within)
-                    outs[j].append(attrs_of(t, els, attr) if attr else texts_of(t, els))
+                    outs[j].append(listed(t, els))
             cols = [batch.column(batch.schema.get_field_index(c)) for c in keep]
             cols += [pa.array(o, type=list_type) for o in outs]
             yield pa.RecordBatch.from_arrays(cols, names=list(keep) + [c[0] for c in compiled])

@@ -91,11 +91,8 @@ def resolve_url(link: Column, base: Column) -> Column:
     merged = F.when(b_has_auth & (b_path == ""), F.concat(F.lit("/"), r_path)).otherwise(
         F.concat(F.regexp_extract(b_path, r"(?s)^(.*/)", 1), r_path)
     )
-    path = (
-        F.when(r_path == "", b_path)
-        .when(r_path.startswith("/"), remove_dot_segments(r_path))
-        .otherwise(remove_dot_segments(merged))
-    )
+    full = F.when(r_path.startswith("/"), r_path).otherwise(merged)
+    path = F.when(r_path == "", b_path).otherwise(remove_dot_segments(full))
     query_part = (
         F.when(r_has_query, F.concat(F.lit("?"), r_query))
         .when((r_path == "") & b_has_query, F.concat(F.lit("?"), b_query))

@@ -1,6 +1,7 @@
 """Runnable jobs: each takes a session and a folder of parquet tables
-(`crawl_pages`, `fight_stats_raw`, `event_link_rows`) and returns a
-DataFrame. They are the library's entry points for scheduled runs and
+(`crawl_pages`, `fighter_pages`, `fight_stats_raw`, `event_link_rows`) and
+returns a DataFrame. Jobs whose results are files for others publish them as a
+release (see `sources.releases`) and return the stored rows. They are the library's entry points for scheduled runs and
 reports; the functions they call take DataFrames and can be composed freely.
 """
 
@@ -15,13 +16,19 @@ from fightlake.plans import archive as A
 from fightlake.plans import compare as P
 from fightlake.plans import fights as G
 from fightlake.plans import health as H
+from fightlake.plans import history as V
 from fightlake.plans import judges as J
+from fightlake.plans import matchups as M
+from fightlake.plans import profiles as K
+from fightlake.plans import release as R
 from fightlake.plans import wrangle as W
+from fightlake.plans.archive_store import current_archive, merge_scrape
 from fightlake.plans.crawl import Crawl, page_facts
 from fightlake.session import materialize, scratch_path
 from fightlake.sources import csv as io
 from fightlake.sources import pages as pages_source
 from fightlake.sources import tables as T
+from fightlake.sources.releases import output_folder, publish
 
 # Default selector of the link-extraction job: the fight links of event pages.
 DEFAULT_LINK_SELECTOR = "a.b-flag.b-flag_style_green"
@@ -102,7 +109,10 @@ def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scrape_event_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _crawl(spark, data_dir).event_links
+    """List the event links of the listing pages and publish them."""
+    links = materialize(_crawl(spark, data_dir).event_links, "event-links")
+    publish(spark, output_folder(spark, "event-links"), {"event_links": links.select("event_link")})
+    return links
 
 
 def resolve_links(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,12 +135,50 @@ def follow_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return _crawl(spark, data_dir).follow_links()
 
 
+def _scrape(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """Crawl the store and publish links, fights and rejects together."""
+    crawl = _crawl(spark, data_dir)
+    tables = {
+        "event_links": crawl.event_links.select("event_link"),
+        "fight_details": materialize(crawl.fights, "scraped-fights"),
+        "rejects": materialize(crawl.rejects, "rejects"),
+    }
+    publish(spark, output_folder(spark, "scrape"), tables)
+    return tables
+
+
 def scrape_fights(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _crawl(spark, data_dir).fights
+    return _scrape(spark, data_dir)["fight_details"]
 
 
 def scrape_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _crawl(spark, data_dir).rejects
+    return _scrape(spark, data_dir)["rejects"]
+
+
+def scrape_fighter_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow the kept fights to their fighters' pages and publish one profile per fighter.
+
+    Followed pages without a name are published beside them as rejects.
+    """
+    followed = materialize(K.followed_fighters(_crawl(spark, data_dir), T.fighter_pages(spark, data_dir)), "fighter-pages")
+    profiles = materialize(K.profiles(followed), "fighter-profiles")
+    tables = {"fighter_profiles": profiles, "rejects": K.profile_rejects(followed)}
+    publish(spark, output_folder(spark, "fighter-profiles"), tables)
+    return profiles
+
+
+def fight_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return V.fight_history(T.crawl_pages(spark, data_dir))
+
+
+def fight_matchups(spark: SparkSession, data_dir: str) -> DataFrame:
+    crawl = _crawl(spark, data_dir)
+    followed = K.followed_fighters(crawl, T.fighter_pages(spark, data_dir))
+    return M.fight_matchups(crawl, materialize(K.profiles(followed), "fighter-profiles"))
+
+
+def physical_advantage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return M.physical_advantage(fight_matchups(spark, data_dir))
 
 
 def recrawl_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,11 +194,13 @@ def event_fight_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scrape the stored site, then clean the scraped rows.
+    """Scrape the stored site, clean the scraped rows, and publish both.
 
     Features whose input columns a scrape cannot produce are skipped.
     """
-    return W.wrangle_fights(_crawl(spark, data_dir).fights, missing="skip")
+    cleaned = materialize(W.wrangle_fights(_scrape(spark, data_dir)["fight_details"], missing="skip"), "wrangled-fights")
+    publish(spark, output_folder(spark, "wrangled"), {"wrangled_fight_details": cleaned})
+    return cleaned
 
 
 def fight_duration(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -181,7 +231,17 @@ def scrape_vs_archive_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_fights(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.upsert_fights(T.fight_stats_raw(spark, data_dir), _crawl(spark, data_dir).fights)
+    """Merge a fresh scrape into the stored archive, which the exported lines seed."""
+    root = output_folder(spark, "archive")
+    merge_scrape(spark, root, _crawl(spark, data_dir).fights, initial=T.fight_stats_raw(spark, data_dir))
+    return current_archive(spark, root)
+
+
+def publish_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Crawl, merge, clean, publish all five tables as one release, and list what it holds."""
+    return R.publish_release(
+        T.crawl_pages(spark, data_dir), T.fight_stats_raw(spark, data_dir), output_folder(spark, "release")
+    )
 
 
 def event_link_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -265,11 +325,17 @@ def csv_wrangled_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def wrangle_fights(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _wrangled(spark, data_dir)
+    """Clean the exported fight lines and publish them with a profile of the input."""
+    cleaned = materialize(_wrangled(spark, data_dir), "wrangled-fights")
+    tables = {"profile": profile_raw(spark, data_dir), "wrangled_fight_details": cleaned}
+    publish(spark, output_folder(spark, "wrangled"), tables)
+    return cleaned
 
 
 def wrangle_event_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    return W.wrangle_event_links(T.event_link_rows(spark, data_dir))
+    links = materialize(W.wrangle_event_links(T.event_link_rows(spark, data_dir)), "wrangled-event-links")
+    publish(spark, output_folder(spark, "wrangled-links"), {"wrangled_event_links": links})
+    return links
 
 
 def duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -321,8 +387,6 @@ def fighter_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return G.fighter_components(_wrangled(spark, data_dir))
 
 
-
-
 def yearly_fighter_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Elo ratings replayed by calendar year over the archive merged with the scrape."""
     from fightlake.plans.ratings import fighter_ratings as ratings
@@ -331,8 +395,6 @@ def yearly_fighter_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return ratings(W.wrangle_fights(merged))
 
 
-
-
 def referee_method_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.referee_method_mix(_wrangled(spark, data_dir))
 

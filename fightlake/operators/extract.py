@@ -28,6 +28,7 @@ EVENT_DATE = "li.b-list__box-list-item:nth-child(1)"
 EVENT_LOCATION = "li.b-list__box-list-item:nth-child(2)"
 PERSON = "div.b-fight-details__person"
 CONTENT = "div.b-fight-details__content"
+FIGHTER_LINK = "div.b-fight-details__person h3 > a"
 TOTALS = "body > section > div > div > section:nth-child(4) > table > tbody"
 
 # Fight-page fields: (name, scope, selector); each yields its ::text nodes.
@@ -59,13 +60,15 @@ PAGE_SPECS = [
     ("fight_hrefs", None, FIGHT_LINK, "@href"),
     ("date_nodes", None, EVENT_DATE, "text"),
     ("location_nodes", None, EVENT_LOCATION, "text"),
+    ("fighter_hrefs", None, FIGHTER_LINK, "@href"),
 ] + [(name, scope, sel, "text") for name, scope, sel in FIGHT_FIELDS]
 
 
 def parse_pages(pages: DataFrame, specs=PAGE_SPECS, html_col: str = "html") -> DataFrame:
     """Replace the html column by one array<string> column per spec.
 
-    A spec is (name, scope selector or None, selector, "text" or "@attr").
+    A spec is (name, scope selector or None, selector, what to list); see
+    `markup.batch_extractor`.
     """
     keep = [c for c in pages.columns if c != html_col]
     fields = [f for f in pages.schema.fields if f.name != html_col]

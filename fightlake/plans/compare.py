@@ -69,6 +69,11 @@ def scrape_vs_archive_diff(scraped: DataFrame, archive: DataFrame) -> DataFrame:
     )
 
 
+def with_breakdown(scraped: DataFrame) -> DataFrame:
+    """Scraped fights in the archive's columns; those that a scrape lacks are NULL."""
+    return scraped.select(*SCRAPED_COLUMNS, *[F.lit(None).cast("string").alias(c) for c in BREAKDOWN_COLUMNS])
+
+
 def upsert_fights(archive: DataFrame, scraped: DataFrame) -> DataFrame:
     """Archive lines of keys the scrape lacks, plus every scraped row once.
 
@@ -81,8 +86,7 @@ def upsert_fights(archive: DataFrame, scraped: DataFrame) -> DataFrame:
         .join(keys, "url_key", "left_anti")
         .select(*EXPORT_COLUMNS)
     )
-    fresh = scraped.select(*SCRAPED_COLUMNS, *[F.lit(None).cast("string").alias(c) for c in BREAKDOWN_COLUMNS])
-    return kept.unionByName(fresh)
+    return kept.unionByName(with_breakdown(scraped))
 
 
 def event_link_coverage(exported: DataFrame, resolved_links: DataFrame, stored_keys: DataFrame) -> DataFrame:

@@ -26,10 +26,8 @@ from fightlake.session import materialize
 from fightlake.sources.pages import LISTING_URL_TEMPLATE, fetch_order, seeds_from_store, successful_fetches
 from fightlake.sources.tables import SCRAPED_COLUMNS
 
-FACT_COLUMNS = [s[0] for s in X.PAGE_SPECS]
 
-
-def page_facts(crawl_pages: DataFrame) -> DataFrame:
+def page_facts(crawl_pages: DataFrame, specs=X.PAGE_SPECS) -> DataFrame:
     """Parsed stored pages: one row per URL key, the latest successful fetch.
 
     Every successful fetch is parsed where it is read (a narrow stage), and
@@ -38,8 +36,8 @@ def page_facts(crawl_pages: DataFrame) -> DataFrame:
     combine, safe for a URL fetched a huge number of times.
     """
     ok = successful_fetches(crawl_pages).select("url_key", "url", "page_id", "fetched_at", "html")
-    parsed = X.parse_pages(ok)
-    keep = ["url", "page_id", "fetched_at"] + FACT_COLUMNS
+    parsed = X.parse_pages(ok, specs)
+    keep = ["url", "page_id", "fetched_at"] + [s[0] for s in specs]
     best = F.max_by(F.struct(*[F.col(c) for c in keep]), fetch_order()).alias("best")
     return parsed.groupBy("url_key").agg(best).select("url_key", *[F.col(f"best.{c}").alias(c) for c in keep])
 
@@ -124,22 +122,31 @@ class Crawl:
 
     @cached_property
     def followed(self) -> DataFrame:
-        """Deduplicated fight links joined to their stored pages."""
+        """Deduplicated fight links joined to their stored pages, stored for the fights and the rejects."""
         pages = self.facts.withColumnRenamed("url", "page_url")
-        return L.follow_links(
-            self.deduped_links, pages, ["event_url", "date", "location"], ["page_id", "page_url", *X.FIELD_NAMES]
-        )
+        columns = ["page_id", "page_url", "fighter_hrefs", *X.FIELD_NAMES]
+        return materialize(L.follow_links(self.deduped_links, pages, ["event_url", "date", "location"], columns), "followed-pages")
 
     def follow_links(self) -> DataFrame:
         return self.followed.select("url_key", "event_url", "date", "location", "page_id", "page_url")
 
+    @cached_property
+    def kept_pages(self) -> DataFrame:
+        """Followed fight pages that have every required field."""
+        return self.followed.filter(X.has_fields(X.REQUIRED_FIELDS))
+
+    @cached_property
+    def fights_with_fighters(self) -> DataFrame:
+        """The rows of `fights` with the page's fighter links, as written."""
+        rows = self.kept_pages.select(
+            F.col("page_url").alias("fight_link"), "date", "location", *X.record_columns(), "fighter_hrefs"
+        )
+        return rows.select(*[strip_unicode(F.col(c)).alias(c) for c in SCRAPED_COLUMNS], "fighter_hrefs")
+
     @cached_property
     def fights(self) -> DataFrame:
         """One stripped 21-field text row per valid followed fight page."""
-        rows = self.followed.filter(X.has_fields(X.REQUIRED_FIELDS)).select(
-            F.col("page_url").alias("fight_link"), "date", "location", *X.record_columns()
-        )
-        return rows.select(*[strip_unicode(F.col(c)).alias(c) for c in SCRAPED_COLUMNS])
+        return self.fights_with_fighters.select(*SCRAPED_COLUMNS)
 
     @cached_property
     def rejects(self) -> DataFrame:

@@ -78,6 +78,11 @@ def crawl_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(CRAWL_PAGES_SCHEMA).parquet(table_path(data_dir, "crawl_pages"))
 
 
+def fighter_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The store of fighter pages, with the columns of `crawl_pages`."""
+    return spark.read.schema(CRAWL_PAGES_SCHEMA).parquet(table_path(data_dir, "fighter_pages"))
+
+
 def fight_stats_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exported fight lines, 29 text columns."""
     return spread(spark.read.schema(FIGHT_EXPORT_SCHEMA).parquet(table_path(data_dir, "fight_stats_raw")))

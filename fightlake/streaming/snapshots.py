@@ -28,8 +28,19 @@ def write_snapshot(df: DataFrame, root: str, batch_id: int) -> str:
     return path
 
 
-def latest_snapshot(spark: SparkSession, root: str) -> str | None:
-    """Folder of the complete snapshot with the greatest batch id, if any."""
+def subfolders(spark: SparkSession, path: str) -> set[str]:
+    """Names of the folders right below a path."""
+    fs, p = _fs(spark, path)
+    return {status.getPath().getName() for status in fs.listStatus(p) if status.isDirectory()}
+
+
+def snapshot_number(path: str | None) -> int:
+    """The batch id that a snapshot's folder names; -1 without one."""
+    return -1 if path is None else int(path.rstrip("/").rsplit("batch=", 1)[1].split("-", 1)[0])
+
+
+def latest_snapshot(spark: SparkSession, root: str, before: int | None = None) -> str | None:
+    """Folder of the complete snapshot with the greatest batch id, below `before` if given."""
     fs, p = _fs(spark, root)
     if not fs.exists(p):
         return None
@@ -38,6 +49,8 @@ def latest_snapshot(spark: SparkSession, root: str) -> str | None:
         name = status.getPath().getName()
         if not (status.isDirectory() and name.startswith("batch=")):
             continue
+        if before is not None and snapshot_number(name) >= before:
+            continue
         if not fs.exists(spark._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
             continue
         if best is None or name > best[0]:
