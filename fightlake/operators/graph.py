@@ -5,7 +5,10 @@ Components in MapReduce and Beyond", 2014) turn every component into a star
 around its smallest vertex in O(log^2 n) rounds. Each round is a few
 aggregates and joins on the vertex id; the edge table is written under the
 checkpoint folder after every round, so lineage stays short and a lost
-executor costs one round at most. Vertex ids can be of any ordered type;
+executor costs one round at most. The vertex that a giant component gathers
+around holds most edges of a round: its smallest neighbour is found by an
+aggregate that reduces early and is then sent to all tasks, so that the edges
+of such a vertex stay spread. Vertex ids can be of any ordered type;
 strings are ordered by their bytes.
 """
 
@@ -26,18 +29,32 @@ def _oriented(edges: DataFrame) -> DataFrame:
     )
 
 
-def _large_star(e: DataFrame) -> DataFrame:
+def _join_minimum(edges: DataFrame, minimum: DataFrame, vertex: str, hot_edges: int) -> DataFrame:
+    """Add to each edge the smallest neighbour of its vertex, from minimum(vertex, m, n).
+
+    Vertices with over `hot_edges` edges are few, at most one per so many edges,
+    so they are broadcast; all others are joined by shuffling.
+    """
+    minimum = materialize(minimum, "smallest-neighbours")
+    hot = F.broadcast(minimum.filter(F.col("n") > hot_edges).drop("n"))
+    if hot.isEmpty():
+        return edges.join(minimum.drop("n"), vertex)
+    others = edges.join(hot, vertex, "left_anti").join(minimum.filter(F.col("n") <= hot_edges).drop("n"), vertex)
+    return edges.join(hot, vertex).unionByName(others)
+
+
+def _large_star(e: DataFrame, hot_edges: int) -> DataFrame:
     both = e.select(F.col("hi").alias("u"), F.col("lo").alias("v")).unionByName(
         e.select(F.col("lo").alias("u"), F.col("hi").alias("v"))
     )
-    m = both.groupBy("u").agg(F.min("v").alias("mv")).select("u", F.least("u", "mv").alias("m"))
-    out = both.filter(F.col("v") > F.col("u")).join(m, "u").select(F.col("v").alias("a"), F.col("m").alias("b"))
+    m = both.groupBy("u").agg(F.min("v").alias("mv"), F.count(F.lit(1)).alias("n")).select("u", F.least("u", "mv").alias("m"), "n")
+    out = _join_minimum(both.filter(F.col("v") > F.col("u")), m, "u", hot_edges).select(F.col("v").alias("a"), F.col("m").alias("b"))
     return _oriented(out)
 
 
-def _small_star(e: DataFrame) -> DataFrame:
-    m = e.groupBy("hi").agg(F.min("lo").alias("m"))
-    to_min = e.join(m, "hi").select(F.col("lo").alias("a"), F.col("m").alias("b"))
+def _small_star(e: DataFrame, hot_edges: int) -> DataFrame:
+    m = e.groupBy("hi").agg(F.min("lo").alias("m"), F.count(F.lit(1)).alias("n"))
+    to_min = _join_minimum(e, m, "hi", hot_edges).select(F.col("lo").alias("a"), F.col("m").alias("b"))
     center = m.select(F.col("hi").alias("a"), F.col("m").alias("b"))
     return _oriented(to_min.unionByName(center))
 
@@ -49,7 +66,7 @@ def _is_star_forest(e: DataFrame) -> bool:
     return centers.join(leaves, "v", "left_semi").limit(1).count() == 0
 
 
-def component_labels(edges: DataFrame) -> DataFrame:
+def component_labels(edges: DataFrame, hot_edges: int = 1_000_000) -> DataFrame:
     """Label linked vertices with the smallest vertex of their component.
 
     edges(a, b), of any type that can be ordered. Returns (v, component) for
@@ -57,7 +74,8 @@ def component_labels(edges: DataFrame) -> DataFrame:
     """
     e = materialize(_oriented(edges), "components")
     while not _is_star_forest(e):
-        e = materialize(_small_star(_large_star(e)), "components")
+        e = materialize(_large_star(e, hot_edges), "components")
+        e = materialize(_small_star(e, hot_edges), "components")
     return e.select(F.col("hi").alias("v"), F.col("lo").alias("component"))
 
 

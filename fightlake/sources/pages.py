@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from fightlake.functions import sqlrules as Q
 from fightlake.functions.urls import url_key
+from fightlake.session import materialize
 
 # Listing pages of the site, one per page number.
 LISTING_URL_TEMPLATE = "http://fightstats.example/statistics/events/completed?page=%d"
@@ -46,24 +47,30 @@ def latest_per_key(df: DataFrame, keep: list[str], key: str = "url_key") -> Data
 SEED_BLOCK = 100_000
 
 
-def read_pages(crawl_pages: DataFrame) -> DataFrame:
+def superseded_fetches(crawl_pages: DataFrame) -> DataFrame:
+    """(page_id) of successful fetches that a later one of the same URL key replaces."""
+    fetches = materialize(successful_fetches(crawl_pages).select("url_key", "fetched_at", "page_id"), "fetches")
+    repeated = (
+        fetches.groupBy("url_key")
+        .agg(F.count(F.lit(1)).alias("fetches"), F.max_by(F.col("page_id"), fetch_order()).alias("stored"))
+        .filter("fetches > 1")
+    )
+    return fetches.join(repeated, "url_key").filter("page_id <> stored").select("page_id")
+
+
+def read_pages(crawl_pages: DataFrame, max_broadcast_ids: int = 1_000_000) -> DataFrame:
     """Stored pages: per URL key, the latest successful fetch, html included.
 
-    The winner of each key is chosen from the small columns alone; the
-    store is then semi-joined on the unique page_id, so page bodies are
-    shuffled at most once and never sorted by an aggregate (adaptive
-    execution broadcasts the winners when they are small). The winner
-    branch reads the body column only for its null test; a second scan
-    costs less than sorting the bodies in an aggregate.
+    Which fetches are out of date is decided on the small columns alone. Up to
+    `max_broadcast_ids` of their ids go to every task, and page bodies are then
+    read where they lie and cross no shuffle. More of them are joined by
+    shuffling, which moves each body once.
     """
     ok = successful_fetches(crawl_pages).select("url_key", "url", "page_id", "fetched_at", "html")
-    winners = (
-        ok.select("url_key", "fetched_at", "page_id")
-        .groupBy("url_key")
-        .agg(F.max_by(F.col("page_id"), fetch_order()).alias("page_id"))
-        .select("page_id")
-    )
-    return ok.join(winners, "page_id", "left_semi").select("url_key", "url", "page_id", "fetched_at", "html")
+    old = materialize(superseded_fetches(crawl_pages), "superseded-fetches")
+    if old.count() <= max_broadcast_ids:
+        old = F.broadcast(old)
+    return ok.join(old, "page_id", "left_anti").select("url_key", "url", "page_id", "fetched_at", "html")
 
 
 def seed_urls(spark: SparkSession, n_pages: int, template: str = LISTING_URL_TEMPLATE) -> DataFrame:

@@ -167,3 +167,18 @@ def test_fighter_components_match_union_find_on_odd_rows(spark, odd_dir):
     want = union_find(sorted(vertices), edges)
     got = {r.name: (r.component, r.component_size) for r in jobs.fighter_components(spark, odd_dir).collect()}
     assert got == want
+
+
+def test_the_centre_of_a_giant_component_is_split_over_tasks(spark):
+    from fightlake.operators import graph
+
+    rays = spark.range(1, 40_001).select(F.lit(0).cast("long").alias("b"), F.col("id").alias("a"))
+    edges = rays.select(F.col("b").alias("u"), F.col("a").alias("v")).repartition(8)
+    minimum = edges.groupBy("u").agg(F.min("v").alias("m"), F.count("*").alias("n"))
+    joined = graph._join_minimum(edges, minimum, "u", hot_edges=1000)
+    tasks = joined.groupBy(F.spark_partition_id()).count().collect()
+    assert sum(t["count"] for t in tasks) == 40_000 and max(t["count"] for t in tasks) < 10_000
+    chain = spark.range(50_000, 50_050).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
+    labels = graph.component_labels(rays.unionByName(chain), hot_edges=1000)
+    sizes = {r.component: r["count"] for r in labels.groupBy("component").count().collect()}
+    assert sizes == {0: 40_000, 50_000: 50}
