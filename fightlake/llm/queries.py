@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fightlake.llm import contamination, lines, mixing, passages, personal, quality, simhash, tokens, vectors
+from fightlake.llm import bytepairs, contamination, lines, mixing, passages, personal, quality, simhash, tokens, vectors
 from fightlake.session import scratch_path
 
 # Documents whose lines one task indexes, about ten keys each.
@@ -80,3 +80,14 @@ def near_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Passages to remove because a document before has them."""
     return passages.repeated_passages(_documents(spark, folder))
+
+
+def byte_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Number and checksums of each document's byte-level BPE ids, and of the text they decode to."""
+    ranks = bytepairs.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    return bytepairs.decode(bytepairs.encode(_documents(spark, folder), ranks), ranks).select(
+        "doc_id",
+        F.expr("cast(length(token_ids) div 4 as long)").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
