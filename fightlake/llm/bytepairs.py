@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 from pyspark.taskcontext import TaskContext
 
 from fightlake.llm.arrays import pass_small_batches, slices
-from fightlake.llm.packed import by_shard, gather, pack_numbers, pack_words, unpack_numbers, unpack_words
+from fightlake.llm.packed import by_shard, gather, pack_numbers, pack_places, pack_words, unpack_numbers, unpack_places, unpack_words
 from fightlake.session import materialize
 
 # The split pattern of the public 50k byte-level vocabularies.
@@ -60,7 +60,7 @@ def _split(docs: DataFrame, pattern: str, shards: int, block_bytes: int) -> Data
 
     def run(batches):
         split = split_pattern(pattern)
-        block, numbers, size = TaskContext.get().partitionId() << 32, {}, 0
+        block, numbers, size, held = TaskContext.get().partitionId() << 32, {}, 0, []
 
         def rows(shard, doc_ids, sizes, content, places):
             columns = [[block] * len(content), shard, doc_ids, sizes, content, places]
@@ -69,10 +69,17 @@ def _split(docs: DataFrame, pattern: str, shards: int, block_bytes: int) -> Data
                 [pa.array(c, k) for c, k in zip(columns, kinds)], ["block", "shard", "doc_ids", "sizes", "content", "places"]
             )
 
-        def words():
-            for shard, dealt in by_shard(numbers, shards).items():
-                places = np.fromiter(map(numbers.__getitem__, dealt), "<u4", len(dealt))
-                yield rows([shard], [None], [None], [pack_words(dealt)], [pack_numbers(places)])
+        def whole_block():
+            # Frequent words get small numbers.
+            times = sum((np.bincount(codes, minlength=len(numbers)) for *_, codes in held), np.zeros(len(numbers), np.int64))
+            order = np.argsort(-times, kind="stable")
+            renumbered = np.empty(len(order), "<u4")
+            renumbered[order] = np.arange(len(order))
+            for doc_ids, sizes, codes in held:
+                yield rows([None], [doc_ids], [sizes], [pack_numbers(renumbered[codes])], [None])
+            words = np.array([*numbers, None], object)[order].tolist()
+            for shard, places in by_shard(words, shards).items():
+                yield rows([shard], [None], [None], [pack_words([words[i] for i in places])], [pack_places(places)])
 
         for batch in slices(batches, 4 << 20):
             codes, sizes = array("I"), []
@@ -81,13 +88,12 @@ def _split(docs: DataFrame, pattern: str, shards: int, block_bytes: int) -> Data
                 for found in _words(split, text.as_py() or ""):
                     codes.extend([numbers.setdefault(w, len(numbers)) for w in found])
                 sizes.append(len(codes) - before)
-            packed = pack_numbers(np.frombuffer(codes, "<u4"))
-            yield rows([None], [batch.column("doc_id").to_pylist()], [sizes], [packed], [None])
+            held.append((batch.column("doc_id").to_pylist(), sizes, np.frombuffer(codes, "<u4")))
             size += batch.nbytes
             if size > block_bytes:
-                yield from words()
-                block, numbers, size = block + 1, {}, 0
-        yield from words()
+                yield from whole_block()
+                block, numbers, size, held = block + 1, {}, 0, []
+        yield from whole_block()
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, BLOCK)
 
@@ -125,7 +131,7 @@ class _BlockIds:
         for content, numbers in answers:
             answer = unpack_numbers(content)
             count = int(answer[0])
-            places.append(unpack_numbers(numbers))
+            places.append(unpack_places(numbers))
             sizes.append(answer[1 : count + 1].astype(np.int64))
             flat.append(answer[count + 1 :])
         order = np.concatenate(places)

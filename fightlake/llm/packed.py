@@ -16,18 +16,28 @@ import zstandard
 
 
 def pack_numbers(numbers: np.ndarray) -> bytes:
-    """Unsigned 32-bit numbers as one value; their bytes are stored by place, which compresses better."""
-    planes = np.ascontiguousarray(numbers, "<u4").view(np.uint8).reshape(-1, 4).T
-    return zstandard.compress(planes.tobytes())
+    """Unsigned 32-bit numbers as one value, small when most of them are.
+
+    Numbers below 255 are a byte each. The bytes of the others follow, all first
+    bytes, then all second ones and so on, which compresses better.
+    """
+    numbers = np.ascontiguousarray(numbers, "<u4")
+    small = np.minimum(numbers, 255).astype(np.uint8)
+    planes = numbers[small == 255].view(np.uint8).reshape(-1, 4).T
+    return zstandard.compress(np.uint32(len(numbers)).tobytes() + small.tobytes() + planes.tobytes())
 
 
 def unpack_numbers(value: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(value), np.uint8).reshape(4, -1)
-    return np.ascontiguousarray(planes.T).view("<u4").ravel()
+    data = zstandard.decompress(value)
+    count = int(np.frombuffer(data, "<u4", 1)[0])
+    numbers = np.frombuffer(data, np.uint8, count, 4).astype("<u4")
+    planes = np.frombuffer(data, np.uint8, offset=4 + count).reshape(4, -1)
+    numbers[numbers == 255] = np.ascontiguousarray(planes.T).view("<u4").ravel()
+    return numbers
 
 
 def pack_words(words: list[str]) -> bytes:
-    """A list of words as one value; words in order compress best."""
+    """A list of words as one value."""
     found = pa.array(words, pa.large_string())
     sizes = np.diff(np.frombuffer(found.buffers()[1], np.int64, len(words) + 1)).astype("<u4")
     text = found.buffers()[2]
@@ -42,14 +52,23 @@ def unpack_words(value: bytes) -> list[str]:
     return pa.Array.from_buffers(pa.large_string(), count, [None, pa.py_buffer(offsets), text]).to_pylist()
 
 
-def by_shard(words: Iterable[str], shards: int) -> dict[int, list[str]]:
-    """Deal words to shards by their hash, in order within each."""
-    dealt: dict[int, list[str]] = {}
-    for word in sorted(words):
-        dealt.setdefault(zlib.crc32(word.encode()) % shards, []).append(word)
+def by_shard(words: Iterable[str], shards: int) -> dict[int, list[int]]:
+    """Deal words to shards by their hash; gives the places of each shard's words in ascending order."""
+    dealt: dict[int, list[int]] = {}
+    for place, word in enumerate(words):
+        dealt.setdefault(zlib.crc32(word.encode()) % shards, []).append(place)
     return dealt
 
 
+def pack_places(places: list[int]) -> bytes:
+    """Ascending numbers as one value, by the steps between them."""
+    return pack_numbers(np.diff(np.array(places, np.int64), prepend=0))
+
+
+def unpack_places(value: bytes) -> np.ndarray:
+    return np.cumsum(unpack_numbers(value), dtype=np.int64)
+
+
 def gather(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray, picks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Runs of `values` end to end, and where each ends: run i has `sizes[i]` values from `starts[i]` on."""
     ends = np.cumsum(sizes[picks], dtype=np.int64)
