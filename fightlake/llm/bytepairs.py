@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 from pyspark.taskcontext import TaskContext
 
 from fightlake.llm.arrays import pass_small_batches, slices
-from fightlake.llm.packed import by_shard, gather, pack_numbers, pack_places, pack_words, unpack_numbers, unpack_places, unpack_words
+from fightlake.llm.packed import by_frequency, by_shard, gather, pack_numbers, pack_places, pack_words, unpack_numbers, unpack_places, unpack_words
 from fightlake.session import materialize
 
 # The split pattern of the public 50k byte-level vocabularies.
@@ -70,14 +70,9 @@ def _split(docs: DataFrame, pattern: str, shards: int, block_bytes: int) -> Data
             )
 
         def whole_block():
-            # Frequent words get small numbers.
-            times = sum((np.bincount(codes, minlength=len(numbers)) for *_, codes in held), np.zeros(len(numbers), np.int64))
-            order = np.argsort(-times, kind="stable")
-            renumbered = np.empty(len(order), "<u4")
-            renumbered[order] = np.arange(len(order))
-            for doc_ids, sizes, codes in held:
-                yield rows([None], [doc_ids], [sizes], [pack_numbers(renumbered[codes])], [None])
-            words = np.array([*numbers, None], object)[order].tolist()
+            words, _, texts = by_frequency(list(numbers), [codes for *_, codes in held])
+            for (doc_ids, sizes, _), codes in zip(held, texts):
+                yield rows([None], [doc_ids], [sizes], [pack_numbers(codes)], [None])
             for shard, places in by_shard(words, shards).items():
                 yield rows([shard], [None], [None], [pack_words([words[i] for i in places])], [pack_places(places)])
 

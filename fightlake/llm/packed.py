@@ -52,6 +52,16 @@ def unpack_words(value: bytes) -> list[str]:
     return pa.Array.from_buffers(pa.large_string(), count, [None, pa.py_buffer(offsets), text]).to_pylist()
 
 
+def by_frequency(words: list[str], texts: list[np.ndarray]) -> tuple[list[str], np.ndarray, list[np.ndarray]]:
+    """Give frequent words small numbers: the words in their new order, how often each comes, and the texts renumbered."""
+    times = sum((np.bincount(codes, minlength=len(words)) for codes in texts), np.zeros(len(words), np.int64))
+    order = np.argsort(-times, kind="stable")
+    number = np.empty(len(order), "<u4")
+    number[order] = np.arange(len(order))
+    # The last item keeps numpy from reading the words as an array of letters.
+    return np.array([*words, None], object)[order].tolist(), times[order], [number[codes] for codes in texts]
+
+
 def by_shard(words: Iterable[str], shards: int) -> dict[int, list[int]]:
     """Deal words to shards by their hash; gives the places of each shard's words in ascending order."""
     dealt: dict[int, list[int]] = {}

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fightlake.llm import bytepairs, contamination, lines, mixing, passages, personal, quality, simhash, tokens, vectors
+from fightlake.llm import bytepairs, contamination, lines, mixing, passages, personal, phrases, quality, simhash, tokens, vectors
 from fightlake.session import scratch_path
 
 # Documents whose lines one task indexes, about ten keys each.
@@ -91,3 +91,8 @@ def byte_pairs(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return phrases.collocations(_documents(spark, folder))
