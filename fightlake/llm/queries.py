@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fightlake.llm import bytepairs, contamination, lines, mixing, passages, personal, phrases, quality, simhash, tokens, vectors
+from fightlake.llm import bytepairs, contamination, lines, mixing, passages, personal, phrases, prefixes, quality, simhash, tokens, vectors
 from fightlake.session import scratch_path
 
 # Documents whose lines one task indexes, about ten keys each.
@@ -96,3 +96,8 @@ def byte_pairs(spark: SparkSession, folder: str) -> DataFrame:
 def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
     """The phrases of each language whose words belong together most."""
     return phrases.collocations(_documents(spark, folder))
+
+
+def conversation_prefixes(spark: SparkSession, folder: str) -> DataFrame:
+    """The tree of beginnings that conversations share, and the words that sharing saves."""
+    return prefixes.prefix_tree(prefixes.with_shared_openings(spark.read.parquet(f"{folder}/conversations.parquet")))
