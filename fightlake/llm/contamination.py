@@ -26,6 +26,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,9 +37,18 @@ _PART = 0.625
 _MARKS = bytes.maketrans(bytes(range(33, 48)) + b":;<=>?@[\\]^_`{|}~", b" " * 32)
 
 
+# Scripts written without spaces.
+_UNSPACED = regex.compile(r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]")
+
+
 def terms(text: str) -> list[bytes]:
-    """Lower-cased words without ASCII punctuation."""
-    return text.lower().encode().translate(_MARKS).split()
+    """Lower-cased words without ASCII punctuation; of scripts without spaces, each character."""
+    lower = text.lower()
+    data = lower.encode()
+    # These scripts begin at three bytes a character.
+    if not lower.isascii() and max(data) >= 0xE0:
+        data = _UNSPACED.sub(r" \g<0> ", lower).encode()
+    return data.translate(_MARKS).split()
 
 
 def _shingles(words: list[bytes], n: int = 2) -> set[bytes]:
@@ -48,7 +58,7 @@ def _shingles(words: list[bytes], n: int = 2) -> set[bytes]:
 
 def _parts(text: str) -> list[tuple[list[bytes], float]]:
     """An item's words, its question's and its answer's, with the share each must match."""
-    sentences = [s for s in re.split(r"(?<=[.!?])\s+|\n+", text) if terms(s)]
+    sentences = [s for s in re.split(r"(?<=[.!?])\s+|(?<=[。！？])|\n+", text) if terms(s)]
     parts = [(terms(text), 1.0), (terms(" ".join(sentences[:-1])), _PART), (terms(sentences[-1]), _PART)]
     return [(words, share) for words, share in parts if words]
 
@@ -71,7 +81,8 @@ class ItemIndex:
         words = [terms(text) for _, text in items]
         self.ids = [item for item, _ in items]
         self.texts = [text for _, text in items]
-        self.window = 2 * max(map(len, words))
+        self.sizes = [len(w) for w in words]
+        self.window = 2 * max(self.sizes)
         self.vocabulary = {w: i for i, w in enumerate(sorted(set().union(*words)))}
         lengths = np.array([len(w) for w in words])
         held = np.fromiter((self.vocabulary[w] for found in words for w in found), np.int64, lengths.sum())
@@ -117,10 +128,22 @@ class ItemIndex:
                 scores = np.bincount(self.item[entry], self.impact[entry])
                 for item in np.flatnonzero(scores >= threshold).tolist():
                     score = float(scores[item])
-                    if score > found.get(item, (0.0, 0))[0] and self._overlaps(item, words[i * half : (i + 2) * half], overlap):
-                        found[item] = (score, int(i * half))
+                    if score > found.get(item, (0.0, 0))[0]:
+                        place = self._place(item, words, int(i * half), int((i + 2) * half), overlap)
+                        if place is not None:
+                            found[item] = (score, place)
         return found
 
+    def _place(self, item: int, words: list[bytes], low: int, high: int, least: float) -> int | None:
+        """Where in a passage a stretch of twice the item's length has the item.
+
+        Stretches start at multiples of the item's length, so other items, which
+        may need longer passages, make no difference.
+        """
+        size = self.sizes[item]
+        starts = range(low // size * size, min(high, len(words)), size)
+        return next((i for i in starts if self._overlaps(item, words[i : i + 2 * size], least)), None)
+
     def _overlaps(self, item: int, passage: list[bytes], least: float) -> bool:
         for words, share in _parts(self.texts[item]):
             part = _shingles(words)
@@ -143,7 +166,7 @@ def find_leaks(
     """(doc_id, item_id, score, first_word) of benchmark items found in documents.
 
     items(item_id, text). `score` is the best passage's share of the item's
-    own BM25 score, `first_word` where that passage starts. Null or empty
+    own BM25 score, `first_word` where the stretch with the item starts. Null or empty
     texts on either side match nothing; rows that repeat a doc_id are
     searched each; other columns are ignored.
     """

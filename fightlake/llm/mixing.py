@@ -68,7 +68,10 @@ def split_quotas(quotas: np.ndarray, shards: int, rng: np.random.Generator) -> n
     if shards == 1:
         return quotas[None, :]
     left = shards // 2
-    drawn = rng.multivariate_hypergeometric(quotas, int(quotas.sum()) * left // shards, method="marginals")
+    # A draw takes fewer than 10**9 items, so many blocks are dealt in groups.
+    group = int(quotas.sum()) // 10**9 + 1
+    groups = quotas // group
+    drawn = group * rng.multivariate_hypergeometric(groups, int(groups.sum()) * left // shards, method="marginals")
     return np.concatenate([split_quotas(drawn, left, rng), split_quotas(quotas - drawn, shards - left, rng)])
 
 
@@ -126,6 +129,11 @@ def _source_key(source: Column) -> Column:
     return F.coalesce(F.concat(F.lit("0"), source.cast("string")), F.lit("1"))
 
 
+def _row_key() -> Column:
+    """The doc_id, or for rows without one a key made from their content."""
+    return F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text", F.col("source").cast("string")))
+
+
 def _scaled(number: str, times: str, over: str, less: int = 0) -> str:
     """SQL for (number * times - less) div over, where the product may exceed 64 bits."""
     return f"(cast({number} as decimal(38, 0)) * {times} - {less}) div {over}"
@@ -142,24 +150,25 @@ def mix_plan(
 ) -> tuple[DataFrame, DataFrame]:
     """Which words of which document go to which shard.
 
-    Returns (sizes, pieces): sizes(doc_id, size, source_size, target) has a
-    row per document; pieces(doc_id, shard, position, copy, first_word,
-    n_words, size) has the stretches of words taken, where `copy` numbers repeats.
+    Returns (sizes, pieces): sizes(doc_id, row_key, size, source_size, target)
+    has a row per document; pieces(row_key, shard, position, copy, first_word,
+    n_words, size) has the stretches of words taken, where `copy` numbers
+    repeats. The key is the doc_id; rows without one have a key of their content.
 
     Null texts have no words and are never taken. A null source is a source
     of its own. Documents that repeat a doc_id are each counted, but should
-    be made unique before their texts are looked up. A mix should have fewer
-    than 10**9 blocks; raise `block_words` for larger ones.
+    be made unique before their texts are looked up.
     """
     sized = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"),
+        _row_key().alias("row_key"),
         _source_key(F.col("source")).alias("source_key"),
         F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
-    ).withColumn("mixed", F.xxhash64(F.lit(seed), "doc_id", "size"))
+    ).withColumn("mixed", F.xxhash64(F.lit(seed), "row_key", "size"))
     # Range partitions keep their number with each row, so that running sums
     # need only the totals of the partitions before.
     rows = materialize(
-        sized.repartitionByRange("source_key", "mixed", "doc_id").withColumn("range", F.spark_partition_id()), "mix-sizes"
+        sized.repartitionByRange("source_key", "mixed", "row_key").withColumn("range", F.spark_partition_id()), "mix-sizes"
     )
     before = Window.partitionBy("source_key").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     ranges = rows.groupBy("source_key", "range").agg(F.sum("size").alias("words"))
@@ -177,7 +186,7 @@ def mix_plan(
         .withColumn("width", F.expr(f"greatest(1L, quota * {shard_blocks} div greatest(1L, sum(quota) over ()))")),
         "mix-plan",
     )
-    within = Window.partitionBy("source_key", "range").orderBy("mixed", "doc_id")
+    within = Window.partitionBy("source_key", "range").orderBy("mixed", "row_key")
     placed = (
         rows.withColumn("upto", F.sum("size").over(within.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
         .join(ranges, ["source_key", "range"])
@@ -191,7 +200,7 @@ def mix_plan(
         placed.filter("size > 0 AND quota > 0")
         .withColumn("block", F.explode(F.sequence(first, last)))
         .withColumn("copy", F.explode(F.expr("sequence(0L, (quota - 1) div blocks)")))
-        .withColumn("position", F.expr(f"copy * blocks + (block * ({STRIDE}L % blocks) + copy) % blocks"))
+        .withColumn("position", F.expr(f"copy * blocks + cast((cast(block as decimal(38, 0)) * ({STRIDE}L % blocks) + copy) % blocks as long)"))
         .filter("position < quota")
         .withColumn("low_word", F.expr(f"greatest(start, {_scaled('block', 'source_size', 'blocks')})"))
         .withColumn("high_word", F.expr(f"least(start + size, {_scaled('block + 1', 'source_size', 'blocks')})"))
@@ -209,7 +218,7 @@ def mix_plan(
         .join(shards, ["source_key", "stretch"])
         .filter("position >= low AND position < high")
         .select(
-            "doc_id",
+            "row_key",
             "shard",
             "position",
             "copy",
@@ -218,7 +227,7 @@ def mix_plan(
             "size",
         )
     )
-    return placed.select("doc_id", "size", "source_size", "target"), found
+    return placed.select("doc_id", "row_key", "size", "source_size", "target"), found
 
 
 def taken_words(docs: DataFrame, **settings) -> DataFrame:
@@ -228,10 +237,10 @@ def taken_words(docs: DataFrame, **settings) -> DataFrame:
     included; it is 0 for a document that the mix leaves out.
     """
     sizes, pieces = mix_plan(docs, **settings)
-    taken = pieces.groupBy("doc_id").agg(
+    taken = pieces.groupBy("row_key").agg(
         F.sum("n_words").alias("taken"), (F.max("copy") + 1).cast("long").alias("copies"), F.min("shard").alias("first_shard")
     )
-    return sizes.join(taken, "doc_id", "left").fillna(0, ["taken", "copies"])
+    return sizes.join(taken, "row_key", "left").drop("row_key").fillna(0, ["taken", "copies"])
 
 
 def mixed_documents(docs: DataFrame, **settings) -> DataFrame:
@@ -239,33 +248,33 @@ def mixed_documents(docs: DataFrame, **settings) -> DataFrame:
 
     A document comes once for each stretch of it that a shard takes: whole
     where all its words fall to one shard, else cut between words. `n_chars`
-    is updated if there is such a column; all other columns are kept. A null
-    or repeated doc_id is never taken twice for one stretch: rows without an
-    id are left out, and of rows that share one, each gives the stretches.
+    is updated if there is such a column; all other columns are kept. Rows
+    without an id go by a key made from their content. Of rows that share an id
+    or such a key, each gives the stretches.
     """
     pass_small_batches(docs.sparkSession)
     _, pieces = mix_plan(docs, **settings)
     # Neighbouring blocks that fall to the same shard and copy stay together.
-    place = Window.partitionBy("doc_id", "copy", "shard").orderBy("first_word")
+    place = Window.partitionBy("row_key", "copy", "shard").orderBy("first_word")
     runs = (
         pieces.withColumn("gap", F.coalesce(F.col("first_word") - F.lag(F.col("first_word") + F.col("n_words")).over(place), F.lit(0)))
         .withColumn("run", F.sum(F.signum("gap")).over(place))
-        .groupBy("doc_id", "copy", "shard", "run", "size")
+        .groupBy("row_key", "copy", "shard", "run", "size")
         .agg(F.min("first_word").alias("first"), F.sum("n_words").alias("words"), F.min("position").alias("position"))
         .select(
-            F.col("doc_id").alias("piece_doc"),
-            F.struct("shard", F.xxhash64("shard", "position", "doc_id").alias("order"), "first", "words", "size").alias("piece"),
+            "row_key",
+            F.struct("shard", F.xxhash64("shard", "position", "row_key").alias("order"), "first", "words", "size").alias("piece"),
         )
     )
     names = docs.columns
     columns = [F.col(f"row.`{n}`").alias(n) for n in names]
-    packed = docs.select(F.struct(*[F.col(f"`{n}`") for n in names]).alias("row"))
-    joined = packed.join(runs, F.col("row.doc_id") == F.col("piece_doc"))
+    packed = docs.select(_row_key().alias("row_key"), F.struct(*[F.col(f"`{n}`") for n in names]).alias("row"))
+    joined = packed.join(runs, "row_key")
     whole = F.col("piece.words") == F.col("piece.size")
     cut = cut_words(F.when(~whole, F.col("row.text")), F.col("piece.first"), F.col("piece.words"))
     cut = F.when(whole, F.col("row.text")).otherwise(cut)
-    out = joined.select(*[cut.alias(n) if n == "text" else c for n, c in zip(names, columns)], "piece")
-    mixed = out.repartition("piece.shard").sortWithinPartitions("piece.shard", "piece.order").drop("piece")
+    out = joined.select("piece", F.struct(*[cut.alias(n) if n == "text" else c for n, c in zip(names, columns)]).alias("row"))
+    mixed = out.repartition("piece.shard").sortWithinPartitions("piece.shard", "piece.order").select("row.*")
     if "n_chars" in names:
         mixed = mixed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return mixed.select(*[F.col(f"`{n}`") for n in names])

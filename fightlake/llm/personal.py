@@ -12,6 +12,7 @@ that the patterns miss. Pattern matches always stay.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import Counter
 from dataclasses import dataclass
 
@@ -228,29 +229,37 @@ def _rewritten(text: str, gold: list[Span]) -> list[tuple[str, list[Span]]]:
 
 
 _SPANS = "array<struct<start: long, kind: int, end: long>>"
+_SPAN_LIST = pa.list_(pa.struct([("start", pa.int64()), ("kind", pa.int32()), ("end", pa.int64())]))
 
 
 def _scan(docs: DataFrame) -> DataFrame:
-    """(doc_id, found, stretches): pattern matches and the stretches that hold a digit or @."""
+    """(doc_id, found, stretches): pattern matches and the stretches that hold a digit or @, each with its own matches."""
 
     def run(batches):
-        span = pa.list_(pa.struct([("start", pa.int64()), ("kind", pa.int32()), ("end", pa.int64())]))
-        piece = pa.list_(pa.struct([("start", pa.int64()), ("text", pa.string())]))
+        piece = pa.list_(pa.struct([("start", pa.int64()), ("text", pa.string()), ("found", _SPAN_LIST)]))
         for batch in slices(batches):
             found, pieces = [], []
             for text in batch.column("text").to_pylist():
                 text = text or ""
-                found.append([{"start": a, "kind": k, "end": b} for a, k, b in pattern_spans(text)])
-                pieces.append([{"start": a, "text": t} for a, t in stretches(text)])
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, span), pa.array(pieces, piece)], ["doc_id", "found", "stretches"])
+                spans = sorted(pattern_spans(text))
+                starts = [start for start, *_ in spans]
+                found.append([_named(span) for span in spans])
+                pieces.append([{"start": a, "text": t, "found": _inside(spans, starts, a, a + len(t))} for a, t in stretches(text)])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, _SPAN_LIST), pa.array(pieces, piece)], ["doc_id", "found", "stretches"])
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        run, f"doc_id long, found {_SPANS}, stretches array<struct<start: long, text: string>>"
+        run, f"doc_id long, found {_SPANS}, stretches array<struct<start: long, text: string, found: {_SPANS}>>"
     )
 
 
-def _inside(found: list[dict], start: int, end: int) -> list[Span]:
-    return [(s["start"] - start, s["kind"], s["end"] - start) for s in found if start <= s["start"] and s["end"] <= end]
+def _named(span: Span) -> dict[str, int]:
+    return dict(zip(("start", "kind", "end"), span))
+
+
+def _inside(spans: list[Span], starts: list[int], start: int, end: int) -> list[dict[str, int]]:
+    """The spans of a stretch, counted from its start; `starts` are those of the sorted spans."""
+    near = spans[bisect_left(starts, start) : bisect_left(starts, end)]
+    return [_named((a - start, kind, b - start)) for a, kind, b in near if b <= end]
 
 
 def personal_spans(docs: DataFrame, examples: int = 5000) -> DataFrame:
@@ -263,30 +272,28 @@ def personal_spans(docs: DataFrame, examples: int = 5000) -> DataFrame:
     each row is read on its own, so repeated ids do no harm.
     """
     scanned = materialize(_scan(docs), "personal-scan")
-    every = scanned.select("doc_id", "found", F.explode("stretches").alias("stretch")).filter(F.length("stretch.text") <= 200)
+    every = scanned.select("doc_id", F.explode("stretches").alias("stretch")).filter(F.length("stretch.text") <= 200)
     one_in = max(1, every.count() // examples)
-    sample = every.filter(F.pmod(F.xxhash64("doc_id", "stretch.start"), F.lit(one_in)) == 0).select("found", "stretch").collect()
+    sample = every.filter(F.pmod(F.xxhash64("doc_id", "stretch.start"), F.lit(one_in)) == 0).select("stretch.text", "stretch.found").collect()
     cases = []
     for row in sample:
-        start, text = row.stretch
-        cases += _rewritten(text, _inside([s.asDict() for s in row.found], start, start + len(text)))
+        cases += _rewritten(row.text, [tuple(span) for span in row.found])
     model = docs.sparkSession.sparkContext.broadcast(fit(cases))
 
     @F.arrow_udf(_SPANS)
-    def add(found: pa.Array, pieces: pa.Array) -> pa.Array:
+    def add(pieces: pa.Array) -> pa.Array:
         out = []
-        for known, parts in zip(found.to_pylist(), pieces.to_pylist()):
+        for parts in pieces.to_pylist():
             new = []
             for part in parts:
-                start, text = part["start"], part["text"]
-                taken = _inside(known, start, start + len(text))
-                for a, kind, b in model.value.best_spans(text):
-                    if not any(a < end and low < b for low, _, end in taken):
+                start = part["start"]
+                for a, kind, b in model.value.best_spans(part["text"]):
+                    if not any(a < span["end"] and span["start"] < b for span in part["found"]):
                         new.append({"start": start + a, "kind": kind, "end": start + b})
             out.append(new)
-        return pa.array(out, pa.list_(pa.struct([("start", pa.int64()), ("kind", pa.int32()), ("end", pa.int64())])))
+        return pa.array(out, _SPAN_LIST)
 
-    return scanned.select("doc_id", "found", add("found", "stretches").alias("added"))
+    return scanned.select("doc_id", "found", add("stretches").alias("added"))
 
 
 def spans_text(spans: Column) -> Column:

@@ -82,11 +82,29 @@ def _block_keys(max_bits: int, blocks: int):
         yield F.xxhash64(F.lit(number), F.col("fingerprint").bitwiseAND(F.lit(signed)))
 
 
-def link_fingerprints(prints: DataFrame, max_bits: int = 3, blocks: int = 6) -> DataFrame:
+def _in_tiles(keyed: DataFrame, tile: int) -> DataFrame:
+    """Deal the fingerprints of a common key to tiles, so that any two of them share one.
+
+    They are cut into parts of about `tile` fingerprints, and every pair of parts
+    gets a key of its own.
+    """
+    common = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > tile)
+    common = materialize(common.select("key", F.ceil(F.col("n") / tile).alias("parts")), "common-keys")
+    if common.count() <= 1_000_000:
+        common = F.broadcast(common)
+    part = F.pmod(F.xxhash64("fingerprint"), F.col("parts"))
+    pair = F.xxhash64("key", F.least("part", "other"), F.greatest("part", "other"))
+    others = F.when(F.col("parts").isNull(), F.array(F.lit(0).cast("long"))).otherwise(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
+    dealt = keyed.join(common, "key", "left").withColumn("part", part).withColumn("other", F.explode(others))
+    return dealt.select("doc_id", "fingerprint", F.when(F.col("parts").isNull(), F.col("key")).otherwise(pair).alias("key"))
+
+
+def link_fingerprints(prints: DataFrame, max_bits: int = 3, blocks: int = 6, tile: int = 4096) -> DataFrame:
     """Links (a, b) that connect all fingerprints within `max_bits` of each other.
 
     prints(doc_id, fingerprint) holds each fingerprint once. Every group gets
-    enough links to hold it together, never all of its pairs.
+    enough links to hold it together, never all of its pairs. Keys that over
+    `tile` fingerprints share are compared by several tasks.
     """
 
     def run(batches):
@@ -117,7 +135,7 @@ def link_fingerprints(prints: DataFrame, max_bits: int = 3, blocks: int = 6) ->
             yield pa.RecordBatch.from_arrays([pa.array(ids[linked]), pa.array(ids[root[linked]])], ["a", "b"])
 
     keyed = prints.select("doc_id", "fingerprint", F.explode(F.array(*_block_keys(max_bits, blocks))).alias("key"))
-    return keyed.repartition("key").sortWithinPartitions("key").mapInArrow(run, "a long, b long").distinct()
+    return _in_tiles(keyed, tile).repartition("key").sortWithinPartitions("key").mapInArrow(run, "a long, b long").distinct()
 
 
 def near_duplicates(docs: DataFrame, words: int = 3, max_bits: int = 3) -> DataFrame:

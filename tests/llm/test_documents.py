@@ -65,11 +65,12 @@ def test_fingerprints_and_groups_equal_a_comparison_of_all_pairs(spark, odd_dir,
     assert {i: r.component_id for i, r in got.items()} == components(prints, links)
 
 
-def test_chained_fingerprints_form_one_group(spark):
+@pytest.mark.parametrize("tile", [3, 4096])
+def test_chained_fingerprints_form_one_group(spark, tile):
     rng = np.random.default_rng(1)
     base = [int(x) for x in rng.integers(-(2**63), 2**63, 40)]
     rows = [(100 * k + i, p ^ ((1 << 3 * i) - 1)) for k, p in enumerate(base) for i in range(12)]
-    edges = simhash.link_fingerprints(spark.createDataFrame(rows, "doc_id long, fingerprint long")).collect()
+    edges = simhash.link_fingerprints(spark.createDataFrame(rows, "doc_id long, fingerprint long"), tile=tile).collect()
     got = components([i for i, _ in rows], edges)
     assert got == {i: i // 100 * 100 for i, _ in rows}
     assert len(edges) < 20 * len(rows)
@@ -276,7 +277,7 @@ def test_mixed_documents_hold_the_words_taken(spark):
         assert r.n_chars == len(r.text)
         words.update(r.text.split())
         by_doc[r.doc_id] += len(r.text.split())
-    assert by_doc == Counter({i: n for i, n in taken.items() if n and i is not None})
+    assert by_doc == Counter({i: n for i, n in taken.items() if n})
     assert max(words.values()) == 2
 
 
@@ -384,3 +385,44 @@ def test_no_leaks_in_odd_rows(spark, texts):
     items = spark.createDataFrame([(1, None), (2, ""), (None, "null id"), (3, "what is this? an item.")], "item_id long, text string")
     assert contamination.find_leaks(table(spark, texts), items).count() == 0
     assert contamination.find_leaks(table(spark, texts), items.limit(0)).count() == 0
+
+
+def test_items_in_scripts_without_spaces_are_found(spark):
+    # Made-up benchmark item and text.
+    item = "哪一种方法可以减少数据在网络上的移动？先在本地合并相同的键，再发送结果。"
+    docs = table(spark, ["今天的天气很好我们去公园散步" + item + "晚上回家吃饭然后看书", "今天的天气很好我们去公园散步晚上回家吃饭"])
+    assert [r.doc_id for r in contamination.find_leaks(docs, spark.createDataFrame([(1, item)], "item_id long, text string")).collect()] == [0]
+
+
+def test_a_long_item_changes_no_other_items_result(spark):
+    rng = np.random.default_rng(4)
+    words = [f"w{i}" for i in range(40)]
+    short = " ".join(words[:20]) + ". " + " ".join(words[20:]) + "."
+    # The item's word pairs, 300 other words apart, are no leak.
+    scattered = " ".join(f"{a} {b} " + " ".join(f"x{n}" for n in rng.integers(0, 9999, 300)) for a, b in zip(words, words[1:]))
+    docs = table(spark, [scattered, "some words before " + short + " and after"])
+    long = " ".join(f"y{n}" for n in rng.integers(0, 9999, 12_000)) + ". End of it."
+    for items in ([(1, short)], [(1, short), (2, long)]):
+        found = contamination.find_leaks(docs, spark.createDataFrame(items, "item_id long, text string"))
+        assert [(r.doc_id, r.item_id) for r in found.collect()] == [(1, 1)]
+
+
+def test_mix_keeps_rows_without_an_id_and_columns_of_any_name(spark):
+    rows = [(None, f"text number {i} " * 20, "en", "a", 0, i) for i in range(30)]
+    docs = spark.createDataFrame(rows, SCHEMA + ", piece int")
+    mixed = mixing.mixed_documents(docs, share=1.0, most=1.0, block_words=8)
+    assert mixed.columns == docs.columns
+    assert {r.piece for r in mixed.select("piece").collect()} == set(range(30))
+
+
+def test_quotas_beyond_a_billion_blocks_are_split():
+    quotas = np.array([3 * 10**10 + 7, 5, 10**9], np.int64)
+    dealt = mixing.split_quotas(quotas, 7, np.random.default_rng(0))
+    assert (dealt.sum(axis=0) == quotas).all() and (dealt >= 0).all()
+    assert dealt.sum(axis=1).max() < 1.01 * quotas.sum() / 7
+
+
+def test_spans_of_a_long_log_are_found_in_linear_time(spark):
+    line = "made-up host 10.0.0.1 user a@b.example\n"
+    found = personal.personal_spans(table(spark, [line * 40_000])).selectExpr("size(found) n").collect()
+    assert found[0].n == 80_000
