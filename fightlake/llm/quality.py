@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fightlake.llm.arrays import pass_small_batches, slices
-from fightlake.llm.wording import text_id, word_perplexity
+from fightlake.llm.wording import discounts, text_id, word_perplexity
 from fightlake.session import materialize
 
 ORDER = 4
@@ -99,13 +99,10 @@ def train(texts: DataFrame) -> np.ndarray:
         levels = levels.unionByName(level.withColumn("order", F.lit(order)))
     levels = materialize(levels.withColumn("context", F.expr(f"gram div {SYMBOLS}")), "gram-levels")
     few = {(r.order, r.n): r.grams for r in levels.filter("n <= 4").groupBy("order", "n").agg(F.count(F.lit(1)).alias("grams")).collect()}
-    discounts = np.zeros((ORDER + 1, 4))
+    cuts = np.zeros((ORDER + 1, 4))
     for order in range(1, ORDER + 1):
-        one, two, three, four = (few.get((order, n), 0) for n in (1, 2, 3, 4))
-        y = one / (one + 2 * two) if one else 0.5
-        for n, (here, above) in enumerate(((one, two), (two, three), (three, four)), 1):
-            discounts[order, n] = min(max(n - (n + 1) * y * above / here, 0.0), n) if here else 0.5 * min(n, 1)
-    table = F.array(*[F.array(*map(F.lit, row)) for row in discounts.tolist()])
+        cuts[order, 1:] = discounts(*[few.get((order, n), 0) for n in (1, 2, 3, 4)])
+    table = F.array(*[F.array(*map(F.lit, row)) for row in cuts.tolist()])
     cut = levels.withColumn("discount", table[F.col("order")][F.least(F.col("n"), F.lit(3)).cast("int")])
     totals = cut.groupBy("order", "context").agg(F.sum("n").alias("total"), F.sum("discount").alias("saved"))
     shares = cut.join(totals, ["order", "context"]).select(
@@ -141,11 +138,15 @@ def perplexity(text: Column, model: Broadcast) -> Column:
     return score(text)
 
 
-def fit(docs: DataFrame, trusted: DataFrame, quantile: float = 0.99, tolerance: float = 1.5) -> tuple[Broadcast, DataFrame, DataFrame, DataFrame]:
+def fit(
+    docs: DataFrame, trusted: DataFrame, quantile: float = 0.99, tolerance: float = 1.5, spelling_documents: int = 200_000
+) -> tuple[Broadcast, DataFrame, DataFrame, DataFrame]:
     """Learn from the trusted documents how their language reads.
 
     trusted(doc_id). A language's limits are `tolerance` times the `quantile` of
-    its trusted documents. Returns the symbol model; the word perplexity of
+    its trusted documents. The word model counts all trusted text; the spelling
+    model, whose size is fixed, learns from about `spelling_documents` trusted
+    documents at most, chosen by a hash of their ids. Returns the symbol model; the word perplexity of
     each text; limits(lang, limit, word_limit), where the row with a null
     language holds for documents without a language and for languages without
     trusted text; and scores(doc_id, lang, perplexity, word_perplexity) of all
@@ -155,10 +156,13 @@ def fit(docs: DataFrame, trusted: DataFrame, quantile: float = 0.99, tolerance:
     lang = F.col("lang").cast("string").alias("lang")
     ids = trusted.select(F.col("doc_id").alias("trusted_id")).filter("trusted_id IS NOT NULL").distinct()
     is_trusted = F.col("doc_id") == F.col("trusted_id")
-    # Joined in the same way at every size: trusted ids grow with the corpus.
-    texts = materialize(docs.select("doc_id", "text").join(ids.hint("merge"), is_trusted, "left_semi").select("text"), "trusted-texts")
+    count = ids.count()
+    sample = ids.filter(F.pmod(F.xxhash64("trusted_id"), F.lit(1 << 30)) < F.lit(int((1 << 30) * min(1.0, spelling_documents / max(count, 1)))))
+    # Texts stay where they are read: the sample is bounded, and the word model asks by text id.
+    texts = docs.select("doc_id", "text").join(F.broadcast(sample), is_trusted, "left_semi")
     model = docs.sparkSession.sparkContext.broadcast(train(texts))
-    worded = word_perplexity(docs, texts)
+    named = docs.select("doc_id", text_id(F.col("text")).alias("id")).join(ids, is_trusted, "left_semi")
+    worded = word_perplexity(docs, named.select("id").distinct())
     spelled = docs.select("doc_id", lang, text_id(F.col("text")).alias("id"), perplexity(F.col("text"), model).alias("perplexity"))
     scores = materialize(spelled.join(worded, "id", "left").drop("id"), "perplexity")
     known = scores.join(ids, is_trusted, "left_semi")

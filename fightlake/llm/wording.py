@@ -1,10 +1,11 @@
 """Word perplexity: how expected a text's words are, and their order.
 
-An interpolated Kneser-Ney model over word pairs. Its tables hold every word
-and pair of the trusted text, so they grow with it, and stay in Spark: each
-document is reduced to its distinct words and pairs with counts, and these are
-joined with the tables. With backing off, a text's log-probability is a sum
-of one value for each word and one for each known pair, so one join does.
+An interpolated modified Kneser-Ney model over word pairs. Its counts hold
+every word and pair of the trusted text, so they grow with it, and stay in
+Spark. Texts are kept in blocks, as numbers into the block's list of words. A
+block sends each of its distinct pairs once, packed with the others that go to
+the same shard of all pairs, and gets their counts back in the same order. That
+moves far less than a row for each document and pair would.
 
 The trusted texts are dealt into two halves with a model each, and every text
 is scored by the model of the other half. Otherwise trusted texts would find
@@ -13,25 +14,32 @@ all their own pairs, and no other text could come near them.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.taskcontext import TaskContext
 
 from fightlake.llm.arrays import slices
-from fightlake.session import materialize
+from fightlake.llm.packed import pack_numbers, unpack_numbers
+from fightlake.session import materialize, scratch_path
 
-DISCOUNT = 0.75
 SLICE_BYTES = 2 << 20
 # Scripts written without spaces: each character counts as a word.
 _UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}])"
 _BLANKS = bytes(32 if b < 48 or 58 <= b < 65 or 91 <= b < 97 or 123 <= b < 128 else b for b in range(256))
 _BASE = 0x9E3779B97F4A7C17
 _PAIR = np.uint64(0xD6E8FEB86659FD93)
-_HALF = np.uint64(0xA0761D6478BD642F)
 _LETTERS = np.random.default_rng(1).integers(0, 1 << 64, 256, np.uint64)
 _LETTERS[32] = 0
+# The hash of the mark that opens every text.
+_MARK = _LETTERS[0]
+# How often a word follows others (each once) and is followed: in all, and by how many words once, twice and so on.
+_COUNTS = ["follows", "uses", "one", "two", "three", "four", "more"]
 
 
 def text_id(text: Column) -> Column:
@@ -39,98 +47,216 @@ def text_id(text: Column) -> Column:
     return F.xxhash64(text)
 
 
-def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words, and which text each is in; a mark opens every text."""
+def discounts(one: int, two: int, three: int, four: int) -> list[float]:
+    """What to take off counts of 1, 2 and 3 or more, by how many n-grams come one to four times.
+
+    Never nothing, so that every context leaves a share for what was not seen in it.
+    """
+    y = one / (one + 2 * two) if one else 0.5
+    steps = enumerate(((one, two), (two, three), (three, four)), 1)
+    return [min(max(n - (n + 1) * y * above / here, 0.1), n) if here else 0.5 for n, (here, above) in steps]
+
+
+def _words(texts: pa.Array) -> np.ndarray:
+    """Hashes of all words of the texts; a mark opens every text."""
     lower = pc.utf8_lower(pc.fill_null(texts.cast(pa.string()), ""))
     raw = [t.translate(_BLANKS) for t in lower.cast(pa.binary()).to_pylist()]
     if any(max(t, default=0) >= 0xE0 for t in raw):
         raw = pc.replace_substring_regex(pa.array(raw, pa.binary()).cast(pa.string()), _UNSPACED, r" \1 ").cast(pa.binary()).to_pylist()
-    data = np.frombuffer(b"".join(b" \0 " + t for t in raw), np.uint8)
+    # A zero byte in a text is no mark.
+    data = np.frombuffer(b"".join(b" \0 " + t.replace(b"\0", b" ") for t in raw), np.uint8)
     inside = data != 32
     starts = np.flatnonzero(inside[1:] & ~inside[:-1]) + 1
     power = np.cumprod(np.full(len(data), _BASE, np.uint64))
     back = np.cumprod(np.full(len(data), pow(_BASE, -1, 1 << 64), np.uint64))
-    return np.add.reduceat(_LETTERS[data] * power, starts) * back[starts], np.cumsum(data[starts] == 0) - 1
-
+    return np.add.reduceat(_LETTERS[data] * power, starts) * back[starts]
 
-def _pairs(texts: pa.Array, half: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(text, word before, word, pair) at every word; the mark follows the last word."""
-    word, text = _words(texts)
-    word = word + half.astype(np.uint64)[text] * _HALF
-    first = np.searchsorted(text, np.arange(len(texts)))
-    before = np.roll(word, 1)
-    before[first] = word[np.append(first[1:], len(word)) - 1]
-    return text, before, word, before * _PAIR + word
 
+def _store_blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
+    """(block, ids, words, codes): texts as numbers of words, frequent words first.
 
-def count_pairs(texts: DataFrame) -> DataFrame:
-    """(pair, before, word, half, n): how often each pair of words occurs in texts(text)."""
+    Stored in buckets, so that what comes back for a block is joined with it in place.
+    """
 
     def run(batches):
+        block, ids, held, size = TaskContext.get().partitionId() << 32, [], [], 0
+
+        def whole_block():
+            words, codes, times = np.unique(np.concatenate(held), return_inverse=True, return_counts=True)
+            order = np.argsort(-times, kind="stable")
+            number = np.empty(len(order), "<u4")
+            number[order] = np.arange(len(order))
+            columns = [pa.array([block]), pa.array([np.concatenate(ids)]), pa.array([words[order].view(np.int64)]), pa.array([pack_numbers(number[codes])], pa.binary())]
+            return pa.RecordBatch.from_arrays(columns, ["block", "ids", "words", "codes"])
+
         for batch in slices(batches, SLICE_BYTES):
-            if not batch.num_rows:
-                continue
-            half = batch.column("id").to_numpy() & 1
-            text, before, word, pair = _pairs(batch.column("text"), half)
-            pair, at, n = np.unique(pair, return_index=True, return_counts=True)
-            columns = [pair.view(np.int64), before[at].view(np.int64), word[at].view(np.int64), half[text[at]], n]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["pair", "before", "word", "half", "n"])
-
-    found = texts.select(text_id(F.col("text")).alias("id"), "text").mapInArrow(run, "pair long, before long, word long, half long, n long")
-    return found.groupBy("pair", "before", "word", "half").agg(F.sum("n").alias("n"))
-
-
-def train(texts: DataFrame) -> tuple[DataFrame, dict[int, float]]:
-    """(gram, value) of all words and known pairs, and each half's value of an unknown word."""
-    pairs = materialize(count_pairs(texts), "word-pairs")
-    before = pairs.groupBy(F.col("before").alias("word")).agg(F.sum("n").alias("uses"), F.count(F.lit(1)).alias("next"))
-    # Words count by how many different words they follow, not by their uses.
-    words = pairs.groupBy("word", "half").agg(F.count(F.lit(1)).alias("follows")).join(before, "word")
-    words = materialize(words, "words")
-    sizes = {r.half: (r.pairs, r.words) for r in words.groupBy("half").agg(F.sum("follows").alias("pairs"), F.count(F.lit(1)).alias("words")).collect()}
-    # What the discounts leave is shared by all words, the unknown ones as one more.
-    unknown = {half: DISCOUNT * words / pairs / (words + 1) for half, (pairs, words) in sizes.items()}
-    total = F.when(F.col("half") == 0, float(sizes.get(0, (1, 1))[0])).otherwise(float(sizes.get(1, (1, 1))[0]))
-    least = F.when(F.col("half") == 0, unknown.get(0, 1.0)).otherwise(unknown.get(1, 1.0))
-    words = words.select(
-        "word", "uses", least.alias("least"), ((F.col("follows") - DISCOUNT) / total + least).alias("share"), (DISCOUNT * F.col("next") / F.col("uses")).alias("rest")
-    )
-    known = words.select(F.col("word").alias("gram"), F.log(F.col("share") / F.col("least") * F.col("rest")).alias("value"))
-    gains = (
-        pairs.join(words.select("word", "share"), "word")
-        .join(words.select(F.col("word").alias("before"), "uses", "rest"), "before")
-        .select(F.col("pair").alias("gram"), F.log1p((F.col("n") - DISCOUNT) / F.col("uses") / F.col("rest") / F.col("share")).alias("value"))
-    )
-    return materialize(known.unionByName(gains), "word-values"), {half: float(np.log(p)) for half, p in unknown.items()}
-
-
-def count_grams(docs: DataFrame) -> DataFrame:
-    """(id, gram, n): the distinct words and pairs of docs(text), as the other half's model names them."""
+            if batch.num_rows:
+                ids.append(batch.column("id").to_numpy())
+                held.append(_words(batch.column("text")))
+                size += batch.nbytes
+            if size > block_bytes:
+                yield whole_block()
+                block, ids, held, size = block + 1, [], [], 0
+        if held:
+            yield whole_block()
+
+    spark = docs.sparkSession
+    blocks = docs.select(text_id(F.col("text")).alias("id"), "text").mapInArrow(run, "block long, ids array<long>, words array<long>, codes binary")
+    path = scratch_path(spark, "word-blocks")
+    name = path.rsplit("/", 1)[1].replace("-", "_")
+    blocks.write.bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), "block").option("path", path).saveAsTable(name)
+    return spark.table(name)
+
+
+class _Block:
+    """The distinct pairs of a block's texts, dealt to shards, and where each comes."""
+
+    def __init__(self, row: dict, shards: int):
+        self.ids = np.array(row["ids"], np.int64)
+        self.words = np.array(row["words"], np.int64).view(np.uint64)
+        codes = unpack_numbers(row["codes"]).astype(np.int64)
+        self.starts = np.flatnonzero(self.words[codes] == _MARK)
+        self.sizes = np.diff(np.append(self.starts, len(codes)))
+        # The mark follows the last word.
+        before = np.roll(codes, 1)
+        before[self.starts] = codes[self.starts + self.sizes - 1]
+        pairs, self.place = np.unique(before * len(self.words) + codes, return_inverse=True)
+        self.before, self.word = np.divmod(pairs, len(self.words))
+        shard = ((self.words[self.before] * _PAIR + self.words[self.word]) >> np.uint64(33)) % np.uint64(shards)
+        self.order = np.argsort(shard, kind="stable")
+        self.ends = np.searchsorted(shard[self.order], np.arange(shards + 1))
+
+    def shares(self) -> Iterator[tuple[int, np.ndarray]]:
+        """Each shard that has pairs of this block, and which these are."""
+        for shard in np.flatnonzero(np.diff(self.ends)).tolist():
+            yield shard, self.order[self.ends[shard] : self.ends[shard + 1]]
+
+
+def _send_pairs(blocks: DataFrame, shards: int) -> DataFrame:
+    """(shard, block, words, pairs): a block's pairs, and how often each comes in both halves of its trusted texts."""
 
     def run(batches):
-        for batch in slices(batches, SLICE_BYTES):
-            if not batch.num_rows:
-                continue
-            ids = batch.column("id").to_numpy()
-            text, _, word, pair = _pairs(batch.column("text"), 1 - (ids & 1))
-            grams, code = np.unique(np.concatenate([word, pair]), return_inverse=True)
-            found, n = np.unique(np.concatenate([text, text]) * len(grams) + code, return_counts=True)
-            text, code = np.divmod(found, len(grams))
-            columns = [ids[text], grams[code].view(np.int64), n.astype(np.int32)]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["id", "gram", "n"])
+        for batch in batches:
+            for row in batch.to_pylist():
+                block = _Block(row, shards)
+                trusted = np.isin(block.ids, np.array(row["trusted"] or [], np.int64))
+                times = []
+                for half in (0, 1):
+                    counted = np.repeat(trusted & (block.ids & 1 == half), block.sizes)
+                    times.append(np.bincount(block.place[counted], minlength=len(block.word)))
+                sent = []
+                for shard, own in block.shares():
+                    used, code = np.unique(np.concatenate([block.before[own], block.word[own]]), return_inverse=True)
+                    before, word = code[: len(own)], code[len(own) :]
+                    pairs = pack_numbers(np.concatenate([np.diff(before, prepend=0), word, times[0][own], times[1][own]]))
+                    sent.append((shard, row["block"], block.words[used].tobytes(), pairs))
+                columns = [pa.array(c, k) for c, k in zip(zip(*sent), (pa.int32(), pa.int64(), pa.binary(), pa.binary()))]
+                yield pa.RecordBatch.from_arrays(columns, ["shard", "block", "words", "pairs"])
+
+    return blocks.mapInArrow(run, "shard int, block long, words binary, pairs binary")
+
+
+def _count_shard(sent: pa.Table) -> pa.Table:
+    """Add up the pairs of one shard: answers to the blocks, and the shard's part of each word's counts."""
+    befores, followers, counts, sizes = [], [], [], []
+    for words, pairs in zip(sent.column("words").to_pylist(), sent.column("pairs").to_pylist()):
+        words = np.frombuffer(words, np.uint64)
+        before, word, *times = unpack_numbers(pairs).reshape(4, -1)
+        befores.append(words[np.cumsum(before, dtype=np.int64)])
+        followers.append(words[word])
+        counts.append(times)
+        sizes.append(len(word))
+    before, word, counts = np.concatenate(befores), np.concatenate(followers), np.concatenate(counts, axis=1)
+    _, first, place = np.unique(before * _PAIR + word, return_index=True, return_inverse=True)
+    totals = [np.bincount(place, n, len(first)) for n in counts]
+    ends = np.cumsum(sizes)
+    # Counts go back as 32-bit floats, which also hold those beyond 32 bits.
+    answers = [pack_numbers(np.concatenate([n[place[end - size : end]] for n in totals]).astype("<f4").view("<u4")) for end, size in zip(ends, sizes)]
+    parts = [pa.table({"block": sent.column("block"), "shard": sent.column("shard"), "counts": pa.array(answers, pa.binary())})]
+    for half, n in enumerate(totals):
+        known = n > 0
+        n = n[known]
+        words, code = np.unique(np.concatenate([before[first][known], word[first][known]]), return_inverse=True)
+        ahead, behind = code[: len(n)], code[len(n) :]
+        found = [np.bincount(behind, minlength=len(words)), np.bincount(ahead, n, len(words))]
+        found += [np.bincount(ahead[kind], minlength=len(words)) for kind in (n == 1, n == 2, n == 3, n == 4, n > 2)]
+        columns = {"word": words.view(np.int64), "half": np.full(len(words), half, np.int32)}
+        parts.append(pa.table(columns | {name: values.astype(np.int64) for name, values in zip(_COUNTS, found)}))
+    schema = pa.schema([*parts[0].schema, *parts[1].schema])
+    return pa.concat_tables(parts, promote_options="default").select(schema.names)
+
+
+def _word_values(counts: DataFrame) -> tuple[DataFrame, dict[int, tuple[list[float], float]]]:
+    """(word, half, share, rest, uses) of all trusted words; and of each half, its pair discounts and an unknown word's share."""
+    words = materialize(counts.groupBy("word", "half").agg(*[F.sum(c).alias(c) for c in _COUNTS]), "word-counts")
+    kinds = [F.count_if(F.col("follows") == n).alias(f"follow_{n}") for n in range(1, 5)]
+    sums = [F.sum(c).alias(c) for c in ("follows", "one", "two", "three", "four")]
+    more = [F.count(F.lit(1)).alias("words"), F.count_if(F.col("follows") > 2).alias("follow_more")]
+    models, values = {}, []
+    for r in words.groupBy("half").agg(*kinds, *sums, *more).collect():
+        single = discounts(*[r[f"follow_{n}"] for n in range(1, 5)])
+        pair = discounts(r.one, r.two, r.three, r.four)
+        # What the discounts leave is shared by all words, the unknown ones as one more.
+        least = np.dot(single, [r.follow_1, r.follow_2, r.follow_more]) / r.follows / (r.words + 1)
+        models[r.half] = pair, float(least)
+        cut = F.element_at(F.array(*map(F.lit, single)), F.least("follows", F.lit(3)).cast("int"))
+        saved = sum((F.col(c) * d for c, d in zip(("one", "two", "more"), pair)), F.lit(0.0))
+        share = (F.col("follows") - cut) / r.follows + float(least)
+        found = {"share": share, "rest": saved / F.col("uses"), "uses": F.col("uses")}
+        values.append(words.filter(F.col("half") == r.half).select("word", "half", *[c.cast("float").alias(name) for name, c in found.items()]))
+    none = words.selectExpr("word", "half", "0f share", "0f rest", "0f uses").limit(0)
+    return reduce(DataFrame.unionByName, values, none), models
+
+
+def _score_blocks(blocks: DataFrame, shards: int, models: dict[int, tuple[list[float], float]]) -> DataFrame:
+    """(id, word_perplexity) of every text, from its block's pair counts and word values."""
+
+    def run(batches):
+        for batch in batches:
+            for at in range(batch.num_rows):
+                row = batch.slice(at, 1)
+                block = _Block({name: row.column(name)[0].as_py() for name in ("ids", "words", "codes")}, shards)
+                counts = np.zeros((2, len(block.word)), np.float32)
+                answers = {a["shard"]: a["counts"] for a in row.column("answers")[0].as_py()}
+                for shard, own in block.shares():
+                    counts[:, own] = unpack_numbers(answers[shard]).view("<f4").reshape(2, -1)
+                known = row.column("known").flatten()
+                half, word, *values = (known.field(name).to_numpy() for name in ("half", "word", "share", "rest", "uses"))
+                order = np.argsort(block.words)
+                code = order[np.searchsorted(block.words[order], word.view(np.uint64))]
+                perplexity = np.full(len(block.ids), np.nan)
+                for model, (cuts, least) in models.items():
+                    mine = half == model
+                    share, rest, uses = (np.full(len(block.words), default) for default in (least, 1.0, 1.0))
+                    for target, value in zip((share, rest, uses), values):
+                        target[code[mine]] = value[mine]
+                    n = counts[model].astype(float)
+                    left = n - np.array([0.0, *cuts])[np.minimum(n, 3).astype(int)]
+                    value = np.log(left / uses[block.before] + rest[block.before] * share[block.word])
+                    mean = np.add.reduceat(value[block.place], block.starts) / block.sizes
+                    judged = block.ids & 1 != model
+                    perplexity[judged] = np.exp(-mean[judged])
+                yield pa.RecordBatch.from_arrays([pa.array(block.ids), pa.array(perplexity, from_pandas=True)], ["id", "word_perplexity"])
 
-    return docs.select(text_id(F.col("text")).alias("id"), "text").mapInArrow(run, "id long, gram long, n int")
+    return blocks.mapInArrow(run, "id long, word_perplexity double")
 
 
-def word_perplexity(docs: DataFrame, trusted: DataFrame) -> DataFrame:
-    """(id, word_perplexity) of every distinct text of docs(text), by trusted(text).
+def word_perplexity(docs: DataFrame, trusted: DataFrame, block_bytes: int = 32 << 20) -> DataFrame:
+    """(id, word_perplexity) of every distinct text of docs(text), by those among them that trusted(id) names.
 
     Null if the other half has no trusted text. `id` is the text_id.
     """
-    values, unknown = train(trusted)
-    # Half the grams are words. Copies of a text add to both sums alike.
-    size = F.sum("n") / 2
-    sums = count_grams(docs).join(values.hint("merge"), "gram", "left").groupBy("id").agg((F.sum(F.col("n") * F.col("value")) / size).alias("gain"))
-    none = F.lit(None).cast("double")
-    start = F.when(F.col("id").bitwiseAND(F.lit(1)) == 1, F.lit(unknown[0]) if 0 in unknown else none).otherwise(F.lit(unknown[1]) if 1 in unknown else none)
-    return materialize(sums.select("id", F.exp(-start - F.coalesce("gain", F.lit(0.0))).alias("word_perplexity")), "word-perplexity")
+    shards = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = _store_blocks(docs, block_bytes)
+    named = blocks.select("block", F.explode("ids").alias("id")).join(trusted.select("id"), "id", "left_semi")
+    named = named.groupBy("block").agg(F.collect_set("id").alias("trusted"))
+    sent = _send_pairs(blocks.join(named, "block", "left"), shards)
+    schema = "block long, shard int, counts binary, word long, half int, " + ", ".join(f"{c} long" for c in _COUNTS)
+    counted = materialize(sent.groupBy("shard").applyInArrow(_count_shard, schema), "pair-counts")
+    values, models = _word_values(counted.filter("word IS NOT NULL"))
+    # Each holds one block's words or pairs, so no list outgrows its block.
+    answers = counted.filter("block IS NOT NULL").groupBy("block").agg(F.collect_list(F.struct("shard", "counts")).alias("answers"))
+    known = blocks.select("block", F.explode("words").alias("word")).join(values, "word")
+    known = known.groupBy("block").agg(F.collect_list(F.struct("half", "word", "share", "rest", "uses")).alias("known"))
+    scores = _score_blocks(blocks.join(answers, "block").join(known, "block", "left"), shards, models)
+    return materialize(scores.groupBy("id").agg(F.max("word_perplexity").alias("word_perplexity")), "word-perplexity")
