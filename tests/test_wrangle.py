@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fightlake import jobs
 from fightlake.operators.clean import normalize_names
 from fightlake.plans.wrangle import clean_lines, wrangle_fights
+from fightlake.session import materialize
 from fightlake.sources.tables import EXPORT_COLUMNS
 
 
@@ -89,7 +90,8 @@ def test_scraped_rows_skip_features_they_cannot_have(spark):
 
 def test_rerun_changes_nothing_and_law_holds(spark, odd_dir):
     once = jobs.wrangle_fights(spark, odd_dir).cache()
-    again = wrangle_fights(once)
+    # Stored as the first result is, since stored columns may all hold nulls.
+    again = materialize(wrangle_fights(once), "wrangled-again")
     assert once.filter("date IS NOT NULL").count() > 0
     assert again.schema == once.schema
     assert again.exceptAll(once).count() == 0 and once.exceptAll(again).count() == 0
