@@ -13,11 +13,14 @@ from pyspark.sql import functions as F
 from fightlake.operators import clean as C
 from fightlake.operators import extract as X
 from fightlake.plans import archive as A
+from fightlake.plans import compaction as D
 from fightlake.plans import compare as P
 from fightlake.plans import fights as G
 from fightlake.plans import health as H
 from fightlake.plans import history as V
+from fightlake.plans import identity as I
 from fightlake.plans import judges as J
+from fightlake.plans import master as B
 from fightlake.plans import matchups as M
 from fightlake.plans import profiles as K
 from fightlake.plans import release as R
@@ -29,6 +32,7 @@ from fightlake.sources import csv as io
 from fightlake.sources import pages as pages_source
 from fightlake.sources import tables as T
 from fightlake.sources.releases import output_folder, publish
+from fightlake.streaming.snapshots import latest_snapshot, snapshot_number, write_snapshot
 
 # Default selector of the link-extraction job: the fight links of event pages.
 DEFAULT_LINK_SELECTOR = "a.b-flag.b-flag_style_green"
@@ -105,6 +109,14 @@ def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.late_arrivals(T.crawl_pages(spark, data_dir))
 
 
+def compact_page_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the page store anew without fetches that nothing needs any more."""
+    root = output_folder(spark, "page-store")
+    number = snapshot_number(latest_snapshot(spark, root)) + 1
+    path = write_snapshot(D.compact_page_store(T.crawl_pages(spark, data_dir)), root, number)
+    return spark.read.schema(T.CRAWL_PAGES_SCHEMA).parquet(path)
+
+
 # -- crawl --------------------------------------------------------------------
 
 
@@ -237,6 +249,18 @@ def upsert_fights(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_archive(spark, root)
 
 
+def fight_master(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One cleaned row per fight, scraped values first and archived ones in their gaps."""
+    return B.fight_master(_crawl(spark, data_dir).fights, T.fight_stats_raw(spark, data_dir))
+
+
+def identify_fighters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The site's fighter behind each name of the combined fights."""
+    crawl = _crawl(spark, data_dir)
+    master = B.fight_master(crawl.fights, T.fight_stats_raw(spark, data_dir))
+    return I.identify_fighters(master, crawl, T.fighter_pages(spark, data_dir))
+
+
 def publish_release(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crawl, merge, clean, publish all five tables as one release, and list what it holds."""
     return R.publish_release(

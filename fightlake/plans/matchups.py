@@ -17,12 +17,14 @@ PROFILE_COLUMNS = ["height_in", "reach_in", "stance", "born"]
 ATTRIBUTES = {"height": "height_in", "reach": "reach_in", "age": "age", "experience": "prior_fights"}
 
 
+def fighter_key(position: int) -> Column:
+    """URL key of the fighter linked at a position, 1 or 2, of a kept fight's page."""
+    return url_key(resolve_url(strip_link(F.get("fighter_hrefs", position - 1)), F.col("fight_link")))
+
+
 def fight_sides(crawl: Crawl) -> DataFrame:
     """Kept fights with their date, results and both fighters' URL keys."""
-    keys = [
-        url_key(resolve_url(strip_link(F.get("fighter_hrefs", i)), F.col("fight_link"))).alias(f"fighter_key_{i + 1}")
-        for i in (0, 1)
-    ]
+    keys = [fighter_key(i).alias(f"fighter_key_{i}") for i in (1, 2)]
     return crawl.fights_with_fighters.select(
         "fight_link", parse_event_date(F.col("date")).alias("event_date"), "win_loss_1", "win_loss_2", *keys
     )

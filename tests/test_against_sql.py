@@ -4,7 +4,7 @@ import pytest
 
 from fightlake import jobs
 from fightlake.operators import clean
-from fightlake.plans import archive, fights, health, wrangle
+from fightlake.plans import archive, compaction, fights, health, wrangle
 from fightlake.sources import pages
 
 from .compare import assert_same_rows
@@ -14,6 +14,7 @@ CASES = {
     "refetch_changes": health.REFETCH_CHANGES_SQL,
     "fetch_status_summary": health.FETCH_STATUS_SUMMARY_SQL,
     "late_arrivals": health.LATE_ARRIVALS_SQL,
+    "compact_page_store": compaction.COMPACT_PAGE_STORE_SQL,
     "nullify_tokens": clean.NULLIFY_TOKENS_SQL,
     "strip_text": clean.STRIP_TEXT_SQL,
     "infer_types": clean.INFER_TYPES_SQL,
