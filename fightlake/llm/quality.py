@@ -139,14 +139,15 @@ def perplexity(text: Column, model: Broadcast) -> Column:
 
 
 def fit(
-    docs: DataFrame, trusted: DataFrame, quantile: float = 0.99, tolerance: float = 1.5, spelling_documents: int = 200_000
+    docs: DataFrame, trusted: DataFrame, quantile: float = 0.99, tolerance: float = 1.5, max_broadcast_ids: int = 1_000_000
 ) -> tuple[Broadcast, DataFrame, DataFrame, DataFrame]:
     """Learn from the trusted documents how their language reads.
 
     trusted(doc_id). A language's limits are `tolerance` times the `quantile` of
-    its trusted documents. The word model counts all trusted text; the spelling
-    model, whose size is fixed, learns from about `spelling_documents` trusted
-    documents at most, chosen by a hash of their ids. Returns the symbol model; the word perplexity of
+    its trusted documents. Both models count all trusted text. Up to
+    `max_broadcast_ids` ids of trusted documents go to every task, and the
+    spelling is counted where texts are read; with more of them, each text is
+    shuffled once. Returns the symbol model; the word perplexity of
     each text; limits(lang, limit, word_limit), where the row with a null
     language holds for documents without a language and for languages without
     trusted text; and scores(doc_id, lang, perplexity, word_perplexity) of all
@@ -156,10 +157,8 @@ def fit(
     lang = F.col("lang").cast("string").alias("lang")
     ids = trusted.select(F.col("doc_id").alias("trusted_id")).filter("trusted_id IS NOT NULL").distinct()
     is_trusted = F.col("doc_id") == F.col("trusted_id")
-    count = ids.count()
-    sample = ids.filter(F.pmod(F.xxhash64("trusted_id"), F.lit(1 << 30)) < F.lit(int((1 << 30) * min(1.0, spelling_documents / max(count, 1)))))
-    # Texts stay where they are read: the sample is bounded, and the word model asks by text id.
-    texts = docs.select("doc_id", "text").join(F.broadcast(sample), is_trusted, "left_semi")
+    listed = F.broadcast(ids) if ids.count() <= max_broadcast_ids else ids
+    texts = docs.select("doc_id", "text").join(listed, is_trusted, "left_semi")
     model = docs.sparkSession.sparkContext.broadcast(train(texts))
     named = docs.select("doc_id", text_id(F.col("text")).alias("id")).join(ids, is_trusted, "left_semi")
     worded = word_perplexity(docs, named.select("id").distinct())

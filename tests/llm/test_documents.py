@@ -331,6 +331,15 @@ def test_model_is_a_distribution_over_the_next_symbol(spark):
     assert np.allclose(np.exp(model.astype(float)).reshape(-1, quality.SYMBOLS).sum(axis=1), 1, atol=1e-4)
 
 
+@pytest.mark.parametrize("settings", [{}, {"max_broadcast_ids": 10}])
+def test_spelling_is_learned_from_all_trusted_documents(spark, settings):
+    # Made-up texts of one short word each.
+    docs = spark.range(250_000).selectExpr("id AS doc_id", "translate(id, '0123456789', 'aeioubcdfg') AS text", "'xx' AS lang")
+    trusted = docs.filter("doc_id < 240000")
+    model, *_ = quality.fit(docs, trusted.select("doc_id"), **settings)
+    assert np.allclose(model.value, quality.train(trusted), atol=1e-6)
+
+
 @pytest.mark.parametrize("trusted", [[], [(0,)], [(None,)]])
 def test_quality_of_odd_rows(spark, trusted):
     docs = table(spark, ["some plain words", "", None, "more plain words"]).withColumn("limit", F.lit("x"))
