@@ -48,15 +48,27 @@ def _swapped(column: str) -> str:
     return column[:-1] + {"1": "2", "2": "1"}[column[-1]] if column[-2:] in ("_1", "_2") else column
 
 
-def _counted_values(archive: DataFrame) -> DataFrame:
+def _archived_fights(lines: DataFrame) -> DataFrame:
+    """(url_key, agreed, line): one line of each fight, and whether all its lines say the same."""
+    line = F.struct("pair", *VALUES)
+    digest = F.unhex(F.md5(F.to_json(line, {"ignoreNullFields": "false"})))
+    return (
+        lines.select("url_key", line.alias("line"), digest.alias("digest"))
+        .groupBy("url_key")
+        .agg(F.first("line").alias("line"), F.min("digest").alias("least"), F.max("digest").alias("greatest"))
+        .select("url_key", (F.col("least") == F.col("greatest")).alias("agreed"), "line")
+    )
+
+
+def _counted_values(lines: DataFrame) -> DataFrame:
     """How many lines of a fight and pair of names hold each value of each column.
 
     A row with the column 'line' counts the lines themselves.
     """
     cells = [F.struct(F.lit(c).alias("column"), F.col(c).alias("value")) for c in VALUES]
-    lines = F.struct(F.lit("line").alias("column"), F.lit("").alias("value"))
+    whole = F.struct(F.lit("line").alias("column"), F.lit("").alias("value"))
     return (
-        archive.select("url_key", _pair().alias("pair"), F.inline(F.array(lines, *cells)))
+        lines.select("url_key", "pair", F.inline(F.array(whole, *cells)))
         .filter(F.col("value").isNotNull())
         .groupBy("url_key", "pair", "column", "value")
         .agg(F.count(F.lit(1)).alias("n"))
@@ -76,15 +88,20 @@ def fight_master(scraped: DataFrame, archive: DataFrame) -> DataFrame:
     details, whose text depends on the order. Gaps that neither source fills are
     treated as the cleaning job treats them.
 
-    `scraped` has one row per URL key. A fight with a great many lines is
-    counted in many tasks: each step before the last groups by value as well.
+    `scraped` has one row per URL key. Values are counted only for fights whose
+    lines differ; the others keep their line whole. A fight with a great many
+    lines is counted in many tasks: each step before the last groups by value as well.
     """
     fresh = materialize(present_values(scraped).withColumn("pair", _pair()), "fresh-fights")
-    counted = materialize(_counted_values(present_values(archive)), "archived-values")
+    lines = present_values(archive).withColumn("pair", _pair())
+    fights = materialize(_archived_fights(lines), "archived-fights")
+    agreed = fights.filter("agreed")
+    disputed = lines.join(fights.filter("NOT agreed").select("url_key"), "url_key", "left_semi")
+    counted = materialize(_counted_values(disputed), "archived-values")
     archived_pairs = counted.filter("column = 'line'").groupBy("url_key").agg(_most_frequent(F.col("pair")).alias("archived"))
     pairs = materialize(
         fresh.select("url_key", "pair")
-        .join(archived_pairs, "url_key", "full_outer")
+        .join(archived_pairs.unionByName(agreed.select("url_key", F.col("line.pair").alias("archived"))), "url_key", "full_outer")
         .select("url_key", F.coalesce("pair", "archived").alias("chosen")),
         "fighter-pairs",
     )
@@ -101,11 +118,19 @@ def fight_master(scraped: DataFrame, archive: DataFrame) -> DataFrame:
         "turned-values",
     )
     totals = turned.groupBy("url_key", "column", "value").agg(F.sum("n").alias("n"))
-    archived = totals.groupBy("url_key").agg(
+    settled = totals.groupBy("url_key").agg(
         *[_most_frequent(F.when(F.col("column") == c, F.col("value"))).alias(f"archived_{c}") for c in VALUES]
     )
+    # Only whole lines still have their own pair, and are turned below.
+    whole = agreed.select("url_key", "line.pair", *[F.col(f"line.{c}").alias(f"archived_{c}") for c in VALUES])
+    archived = whole.unionByName(settled, allowMissingColumns=True)
     merged = pairs.join(fresh.drop("pair", *NAMES), "url_key", "left").join(archived, "url_key", "left")
+
+    def from_archive(c: str) -> Column:
+        swapped = F.lit(None) if c == "details" else F.col(f"archived_{_swapped(c)}")
+        return F.when(reversed_pair, swapped).otherwise(F.col(f"archived_{c}"))
+
     chosen = {"fight_link": F.col("url_key"), "name_1": one, "name_2": two} | {
-        c: F.coalesce(F.col(c), F.col(f"archived_{c}")) if c in fresh.columns else F.col(f"archived_{c}") for c in VALUES
+        c: F.coalesce(F.col(c), from_archive(c)) if c in fresh.columns else from_archive(c) for c in VALUES
     }
     return clean_lines(merged.select(*[chosen[c].alias(c) for c in EXPORT_COLUMNS]))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from fightlake import jobs
 from fightlake.functions.urls import url_key
+from fightlake.plans import master
 from fightlake.plans.crawl import Crawl, page_facts
 from fightlake.plans.identity import scraped_names
 from fightlake.plans.master import VALUES, fight_master, present_values
@@ -118,3 +119,15 @@ def test_fighters_are_identified_only_when_certain(spark, sf_small):
             want.append((r.fight_link, i, name, len(keys), *found))
     got = Counter(map(tuple, jobs.identify_fighters(spark, sf_small).collect()))
     assert got == Counter(want) and {k[-1] for k in got} >= {"page", "name"}
+
+
+def test_only_fights_whose_lines_differ_are_counted_by_value(spark, monkeypatch):
+    # Made-up lines: all of the first fight agree, those of the second don't.
+    stored = {}
+    keep = master.materialize
+    monkeypatch.setattr(master, "materialize", lambda df, name: stored.setdefault(name, keep(df, name)))
+    names = {"name_1": "Ana", "name_2": "Bo"}
+    lines = [{"fight_link": "/f/1", "round": "1"} | names] * 3 + [{"fight_link": "/f/2", "round": r} | names for r in "121"]
+    got = fight_master(frame(spark, [], SCRAPED_COLUMNS), frame(spark, lines)).collect()
+    assert {(r.fight_link, r.round) for r in got} == {("/f/1", 1), ("/f/2", 1)}
+    assert {r.url_key for r in stored["archived-values"].collect()} == {"/f/2"}
