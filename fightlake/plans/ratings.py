@@ -71,7 +71,8 @@ def fighter_ratings(cleaned: DataFrame, period: str = "year", k: float = K_FACTO
         fights = res.filter(F.col("period") == p)
         ra = ratings.select(F.col("name").alias("a"), F.col("rating").alias("ra"))
         rb = ratings.select(F.col("name").alias("b"), F.col("rating").alias("rb"))
-        j = fights.join(ra, "a", "left").join(rb, "b", "left").select(
+        # Merged where they lie: a broadcast would pass the ratings through the driver in every period.
+        j = fights.join(ra.hint("merge"), "a", "left").join(rb.hint("merge"), "b", "left").select(
             "a", "b", "score_a", "date",
             F.coalesce("ra", F.lit(start)).alias("ra"),
             F.coalesce("rb", F.lit(start)).alias("rb"),

@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+from fightlake.plans import ratings as plan
 from fightlake.plans.ratings import START, fighter_ratings
 
 
@@ -43,3 +44,13 @@ def test_ratings_match_python_replay(spark):
     fights = [(d, a.strip(), b.strip(), score[w]) for link, d, a, b, w, _ in raw if w in score and "#" not in link]
     ratings, counts = replay(fights)
     assert got == {n: (round(ratings[n], 6), counts[n]) for n in ratings}
+
+
+def test_ratings_are_not_broadcast(spark, monkeypatch):
+    # Made-up results for the test.
+    plans, keep = [], plan.materialize
+    monkeypatch.setattr(plan, "materialize", lambda df, name: plans.append(df._jdf.queryExecution().toString()) or keep(df, name))
+    rows = [(f"/f/{year}", dt.datetime(year, 1, 5), "Ana", "Bo", "W", "L") for year in (2020, 2021)]
+    columns = "fight_link string, date timestamp_ntz, name_1 string, name_2 string, win_loss_1 string, win_loss_2 string"
+    assert fighter_ratings(spark.createDataFrame(rows, columns)).count() == 2
+    assert len(plans) == 2 and not any("Broadcast" in text for text in plans)
