@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fightlake.functions import markup
+from fightlake.llm.arrays import pass_small_batches
 from fightlake.session import spread
 
 # Ship the parser to the Python workers by value, so they need not import
@@ -70,6 +71,7 @@ def parse_pages(pages: DataFrame, specs=PAGE_SPECS, html_col: str = "html") -> D
     A spec is (name, scope selector or None, selector, what to list); see
     `markup.batch_extractor`.
     """
+    pass_small_batches(pages.sparkSession)
     keep = [c for c in pages.columns if c != html_col]
     fields = [f for f in pages.schema.fields if f.name != html_col]
     schema = T.StructType(fields + [T.StructField(s[0], T.ArrayType(T.StringType())) for s in specs])

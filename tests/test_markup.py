@@ -114,3 +114,10 @@ def test_unsupported_selector_is_rejected():
 def test_broken_markup_is_read_as_a_browser_does(html, selector, want):
     tree = m.parse(html)
     assert m.texts_of(tree, m.select(tree, m.compile_selector(selector))) == want
+
+
+def test_a_large_batch_is_parsed_in_slices():
+    pages = pa.record_batch({"page": list(range(5000)), "html": [f"<p>{i}{' ' * 1000}</p>" for i in range(5000)]})
+    got = list(m.batch_extractor([("texts", None, "p", "text")], ["page"], "html")([pages]))
+    assert len(got) > 1 and max(b.num_rows for b in got) <= 1100
+    assert [(p, t[0].strip()) for b in got for p, t in zip(b["page"].to_pylist(), b["texts"].to_pylist())] == [(i, str(i)) for i in range(5000)]
