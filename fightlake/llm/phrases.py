@@ -3,12 +3,15 @@
 Texts become blocks of word numbers of one language each. A word that comes too
 seldom in the whole corpus can be in no frequent phrase and ends a piece of
 text like a punctuation mark does. Over each block's other words an index by
-the Burrows-Wheeler transform lists every phrase up to a length with its count;
-the counts of all blocks add up, and phrases are scored from the sums.
+the Burrows-Wheeler transform lists every phrase up to a length with its count.
+Phrases that can be frequent are found by the sums of hash buckets; only their
+counts are added up over all blocks, and phrases are scored from the sums.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -23,6 +26,9 @@ from fightlake.session import materialize
 BREAKS = "[.,;:!?\\x0A-\\x0D]"
 LONGEST = 4
 WORDS = [f"w{i}" for i in range(1, LONGEST + 1)]
+# Hash buckets whose phrases one task adds up at once.
+BUCKETS = 1 << 22
+_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 BLOCK = "block long, lang string, shard int, words long, content binary, places binary, times binary"
 ANSWER = "block long, content binary, places binary, lang string, id int, word string, n long"
@@ -143,8 +149,8 @@ def _number_words(words: DataFrame, shards: int, least: int) -> DataFrame:
     return words.repartition("shard").sortWithinPartitions("shard", "lang").mapInArrow(run, ANSWER)
 
 
-def _count_phrases(rows: DataFrame) -> DataFrame:
-    """(w1, ..., n) of every phrase of two words or more in each block."""
+def _store_texts(rows: DataFrame) -> DataFrame:
+    """(block, ids, codes): the ids of a block's words, and its text as numbers of these words."""
 
     def run(batches):
         block, answers = None, []
@@ -156,19 +162,107 @@ def _count_phrases(rows: DataFrame) -> DataFrame:
                     answers.append((unpack_places(row["places"]), unpack_numbers(row["content"])))
                     continue
                 # The ids of a block's words come before its text.
-                ids = np.zeros(sum(len(places) for places, _ in answers), np.int32)
+                ids = np.zeros(sum(len(places) for places, _ in answers), "<u4")
                 for places, found in answers:
                     ids[places] = found
-                index = PhraseIndex(ids[unpack_numbers(row["content"])])
-                for length in range(2, LONGEST + 1):
-                    words, counts = index.phrases(length)
-                    columns = words + [np.zeros(len(counts), np.int32)] * (LONGEST - length) + [counts]
-                    table = pa.RecordBatch.from_arrays([pa.array(c) for c in columns], [*WORDS, "n"])
-                    for start in range(0, len(counts), 100_000):
-                        yield table.slice(start, 100_000)
+                columns = [pa.array([block]), pa.array([pack_numbers(ids)], pa.binary()), pa.array([row["content"]], pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, ["block", "ids", "codes"])
+
+    placed = rows.repartition("block").sortWithinPartitions("block", F.col("places").isNull())
+    return materialize(placed.mapInArrow(run, "block long, ids binary, codes binary"), "phrase-texts")
+
+
+def _phrases(row: dict) -> Iterator[tuple[list[np.ndarray], np.ndarray]]:
+    """The words and counts of a block's phrases of two words or more, by length."""
+    index = PhraseIndex(unpack_numbers(row["ids"]).view(np.int32)[unpack_numbers(row["codes"])])
+    return map(index.phrases, range(2, LONGEST + 1))
+
+
+def _buckets(words: list[np.ndarray], parts: int) -> np.ndarray:
+    """The bucket of each phrase, one of `parts * BUCKETS`."""
+    mixed = np.zeros(len(words[0]), np.uint64)
+    for word in words:
+        mixed = (mixed ^ word.astype(np.uint64)) * _FACTOR
+        mixed ^= mixed >> np.uint64(32)
+    return (mixed % np.uint64(parts * BUCKETS)).astype(np.int64)
+
 
-    schema = ", ".join(f"{w} int" for w in WORDS) + ", n long"
-    return rows.repartition("block").sortWithinPartitions("block", F.col("places").isNull()).mapInArrow(run, schema)
+def _by_part(buckets: np.ndarray, parts: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Each part that has some of these buckets, and where they are, in ascending order."""
+    order = np.argsort(buckets)
+    ends = np.searchsorted(buckets[order], np.arange(parts + 1) * BUCKETS)
+    for part in np.flatnonzero(np.diff(ends)).tolist():
+        yield part, order[ends[part] : ends[part + 1]]
+
+
+def _send_buckets(texts: DataFrame, parts: int) -> DataFrame:
+    """(part, block, places, times): how often a block's phrases come, by their buckets' places in each part."""
+
+    def run(batches):
+        for batch in batches:
+            for row in batch.to_pylist():
+                for words, counts in _phrases(row):
+                    buckets = _buckets(words, parts)
+                    for part, own in _by_part(buckets, parts):
+                        sent = [part], [row["block"]], [pack_places(buckets[own] - part * BUCKETS)], [pack_numbers(counts[own])]
+                        yield pa.RecordBatch.from_arrays([pa.array(c) for c in sent], ["part", "block", "places", "times"])
+
+    return texts.mapInArrow(run, "part long, block long, places binary, times binary")
+
+
+def _frequent_buckets(sent: DataFrame, least: int) -> DataFrame:
+    """(block, part, places): those of a block's buckets whose phrases come `least` times or more in all blocks."""
+
+    def add_up(part: pa.Table) -> pa.Table:
+        total = np.zeros(BUCKETS, np.int64)
+        for places, times in zip(part.column("places"), part.column("times")):
+            np.add.at(total, unpack_places(places.as_py()), unpack_numbers(times.as_py()).astype(np.int64))
+        frequent = total >= least
+        found = []
+        for places in part.column("places"):
+            own = unpack_places(places.as_py())
+            found.append(pack_places(own[frequent[own]]))
+        return pa.table({"block": part.column("block"), "part": part.column("part"), "places": pa.array(found, pa.binary())})
+
+    return sent.groupBy("part").applyInArrow(add_up, "block long, part long, places binary")
+
+
+def _count_phrases(texts: DataFrame, least: int, parts: int) -> DataFrame:
+    """(w1, ..., n) of every phrase of two words or more that comes `least` times or more in all blocks.
+
+    Most phrases are rare, and a count of each in each block would be many times
+    the text. So phrases are first counted by buckets, of which there are about
+    as many as words. A phrase comes no more often than its bucket, so none is
+    lost, and few others are left to count.
+    """
+
+    def send(batches):
+        for batch in batches:
+            for row in batch.to_pylist():
+                frequent = np.unique(np.concatenate([unpack_places(a["places"]) + a["part"] * BUCKETS for a in row["frequent"]]))
+                for words, counts in _phrases(row):
+                    buckets = _buckets(words, parts)
+                    kept = np.isin(buckets, frequent)
+                    columns = np.zeros((LONGEST + 1, np.count_nonzero(kept)), "<u4")
+                    columns[: len(words)] = [w[kept] for w in words]
+                    columns[-1] = counts[kept]
+                    for part, own in _by_part(buckets[kept], parts):
+                        packed = pa.array([pack_numbers(columns[:, own].ravel())], pa.binary())
+                        yield pa.RecordBatch.from_arrays([pa.array([part]), packed], ["part", "counts"])
+
+    schema = pa.schema([*[(w, pa.int32()) for w in WORDS], ("n", pa.int64())])
+
+    def add_up(part: pa.Table) -> pa.Table:
+        blocks = [unpack_numbers(counts.as_py()).reshape(LONGEST + 1, -1) for counts in part.column("counts")]
+        counts = pa.table(list(np.concatenate(blocks, axis=1)), schema.names)
+        total = counts.group_by(WORDS, use_threads=False).aggregate([("n", "sum")])
+        return total.filter(pc.field("n_sum") >= least).select([*WORDS, "n_sum"]).rename_columns(schema.names).cast(schema)
+
+    found = _frequent_buckets(_send_buckets(texts, parts), least)
+    # Each list holds one block's buckets, so none outgrows its block.
+    found = found.groupBy("block").agg(F.collect_list(F.struct("part", "places")).alias("frequent"))
+    sent = texts.join(found, "block").mapInArrow(send, "part long, counts binary")
+    return sent.groupBy("part").applyInArrow(add_up, ", ".join(f"{w} int" for w in WORDS) + ", n long")
 
 
 def _part(first: int, length: int) -> F.Column:
@@ -212,12 +306,13 @@ def collocations(docs: DataFrame, least: int = 30, best: int = 2000, shards: int
     shards = shards or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     blocks = materialize(_split(docs, shards, block_bytes), "phrase-blocks")
     numbered = materialize(_number_words(blocks.filter("shard IS NOT NULL"), shards, least), "word-ids")
-    texts = blocks.filter("shard IS NULL").select("block", "content", "places")
-    phrases = _count_phrases(texts.unionByName(numbered.filter("block IS NOT NULL").select("block", "content", "places")))
-    summed = phrases.groupBy(*WORDS).agg(F.sum("n").alias("n")).filter(F.col("n") >= least)
+    coded = blocks.filter("shard IS NULL").select("block", "content", "places")
+    texts = _store_texts(coded.unionByName(numbered.filter("block IS NOT NULL").select("block", "content", "places")))
+    parts = (blocks.agg(F.sum("words")).first()[0] or 0) // BUCKETS + 1
+    phrases = _count_phrases(texts, least, parts)
     words = numbered.filter("id IS NOT NULL").select("id", "lang", "word", "n")
     single = words.select(F.col("id").alias("w1"), *[F.lit(0).alias(w) for w in WORDS[1:]], "n")
-    counts = materialize(summed.unionByName(single).select(F.struct(*WORDS).alias("phrase"), "n"), "phrase-counts")
+    counts = materialize(phrases.unionByName(single).select(F.struct(*WORDS).alias("phrase"), "n"), "phrase-counts")
 
     scored = materialize(_score(counts), "scored-phrases")
     spelled = (

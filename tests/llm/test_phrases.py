@@ -59,6 +59,18 @@ def test_small_blocks_and_odd_rows_equal_a_plain_count(spark):
     assert {tuple(r) for r in got.collect()} == plain([d[:2] for d in docs], 8, 40)
 
 
+def test_rare_phrases_are_not_counted_one_by_one(spark, monkeypatch):
+    counted = []
+    count = phrases._count_phrases
+    monkeypatch.setattr(phrases, "_count_phrases", lambda *args: counted.append(count(*args)) or counted[-1])
+    rng = np.random.default_rng(7)
+    # Every word is frequent, but of their pairs only one is.
+    docs = [(" ".join(f"w{i}" for i in rng.permutation(300)) + " new york", "en") for _ in range(40)]
+    table = spark.createDataFrame(docs, "text string, lang string").repartition(4)
+    assert {tuple(r) for r in phrases.collocations(table).collect()} == plain(docs)
+    assert counted[0].count() == 1
+
+
 @pytest.mark.parametrize("rows", [[], [(None, None)]])
 def test_tables_without_words(spark, rows):
     assert phrases.collocations(spark.createDataFrame(rows, "text string, lang string")).collect() == []
