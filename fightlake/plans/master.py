@@ -49,14 +49,14 @@ def _swapped(column: str) -> str:
 
 
 def _archived_fights(lines: DataFrame) -> DataFrame:
-    """(url_key, agreed, line): one line of each fight, and whether all its lines say the same."""
+    """(url_key, agreed, pair): whether all lines of a fight say the same, and the pair of one of them."""
     line = F.struct("pair", *VALUES)
     digest = F.unhex(F.md5(F.to_json(line, {"ignoreNullFields": "false"})))
     return (
-        lines.select("url_key", line.alias("line"), digest.alias("digest"))
+        lines.select("url_key", "pair", digest.alias("digest"))
         .groupBy("url_key")
-        .agg(F.first("line").alias("line"), F.min("digest").alias("least"), F.max("digest").alias("greatest"))
-        .select("url_key", (F.col("least") == F.col("greatest")).alias("agreed"), "line")
+        .agg(F.first("pair").alias("pair"), F.min("digest").alias("least"), F.max("digest").alias("greatest"))
+        .select("url_key", (F.col("least") == F.col("greatest")).alias("agreed"), "pair")
     )
 
 
@@ -80,7 +80,7 @@ def _most_frequent(value: Column) -> Column:
     return F.min(F.when(value.isNotNull(), F.struct((-F.col("n")).alias("n"), value.alias("value"))))["value"]
 
 
-def fight_master(scraped: DataFrame, archive: DataFrame) -> DataFrame:
+def fight_master(scraped: DataFrame, archive: DataFrame, max_broadcast_fights: int = 1_000_000) -> DataFrame:
     """One cleaned row per URL key of a fight link, scraped values before archived ones.
 
     The names are chosen first, as a pair. Archive lines that name the same two
@@ -89,19 +89,24 @@ def fight_master(scraped: DataFrame, archive: DataFrame) -> DataFrame:
     treated as the cleaning job treats them.
 
     `scraped` has one row per URL key. Values are counted only for fights whose
-    lines differ; the others keep their line whole. A fight with a great many
-    lines is counted in many tasks: each step before the last groups by value as well.
+    lines differ; the others keep their line whole. Up to `max_broadcast_fights`
+    keys of such fights go to every task, so that no other line is moved to find
+    theirs. A fight with a great many lines is counted in many tasks: each step
+    before the last groups by value as well.
+
+    Whole lines are moved once, and only for the columns that are read.
     """
     fresh = materialize(present_values(scraped).withColumn("pair", _pair()), "fresh-fights")
-    lines = present_values(archive).withColumn("pair", _pair())
+    lines = materialize(present_values(archive).withColumn("pair", _pair()), "archived-lines")
     fights = materialize(_archived_fights(lines), "archived-fights")
     agreed = fights.filter("agreed")
-    disputed = lines.join(fights.filter("NOT agreed").select("url_key"), "url_key", "left_semi")
-    counted = materialize(_counted_values(disputed), "archived-values")
+    keys = fights.filter("NOT agreed").select("url_key")
+    disputed = F.broadcast(keys) if keys.count() <= max_broadcast_fights else keys
+    counted = materialize(_counted_values(lines.join(disputed, "url_key", "left_semi")), "archived-values")
     archived_pairs = counted.filter("column = 'line'").groupBy("url_key").agg(_most_frequent(F.col("pair")).alias("archived"))
     pairs = materialize(
         fresh.select("url_key", "pair")
-        .join(archived_pairs.unionByName(agreed.select("url_key", F.col("line.pair").alias("archived"))), "url_key", "full_outer")
+        .join(archived_pairs.unionByName(agreed.select("url_key", F.col("pair").alias("archived"))), "url_key", "full_outer")
         .select("url_key", F.coalesce("pair", "archived").alias("chosen")),
         "fighter-pairs",
     )
@@ -118,17 +123,14 @@ def fight_master(scraped: DataFrame, archive: DataFrame) -> DataFrame:
         "turned-values",
     )
     totals = turned.groupBy("url_key", "column", "value").agg(F.sum("n").alias("n"))
-    settled = totals.groupBy("url_key").agg(
-        *[_most_frequent(F.when(F.col("column") == c, F.col("value"))).alias(f"archived_{c}") for c in VALUES]
-    )
+    settled = totals.groupBy("url_key").agg(*[_most_frequent(F.when(F.col("column") == c, F.col("value"))).alias(f"settled_{c}") for c in VALUES])
     # Only whole lines still have their own pair, and are turned below.
-    whole = agreed.select("url_key", "line.pair", *[F.col(f"line.{c}").alias(f"archived_{c}") for c in VALUES])
-    archived = whole.unionByName(settled, allowMissingColumns=True)
-    merged = pairs.join(fresh.drop("pair", *NAMES), "url_key", "left").join(archived, "url_key", "left")
+    whole = lines.join(disputed, "url_key", "left_anti").groupBy("url_key").agg(F.first("pair").alias("pair"), *[F.first(c).alias(f"whole_{c}") for c in VALUES])
+    merged = pairs.join(fresh.drop("pair", *NAMES), "url_key", "left").join(whole, "url_key", "left").join(settled, "url_key", "left")
 
     def from_archive(c: str) -> Column:
-        swapped = F.lit(None) if c == "details" else F.col(f"archived_{_swapped(c)}")
-        return F.when(reversed_pair, swapped).otherwise(F.col(f"archived_{c}"))
+        swapped = F.lit(None) if c == "details" else F.col(f"whole_{_swapped(c)}")
+        return F.coalesce(F.when(reversed_pair, swapped).otherwise(F.col(f"whole_{c}")), f"settled_{c}")
 
     chosen = {"fight_link": F.col("url_key"), "name_1": one, "name_2": two} | {
         c: F.coalesce(F.col(c), from_archive(c)) if c in fresh.columns else from_archive(c) for c in VALUES

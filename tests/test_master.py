@@ -131,3 +131,16 @@ def test_only_fights_whose_lines_differ_are_counted_by_value(spark, monkeypatch)
     got = fight_master(frame(spark, [], SCRAPED_COLUMNS), frame(spark, lines)).collect()
     assert {(r.fight_link, r.round) for r in got} == {("/f/1", 1), ("/f/2", 1)}
     assert {r.url_key for r in stored["archived-values"].collect()} == {"/f/2"}
+
+
+def test_lines_stay_in_place_until_their_values_are_read(spark, monkeypatch):
+    # Made-up lines: the second fight's differ.
+    stored = {}
+    keep = master.materialize
+    monkeypatch.setattr(master, "materialize", lambda df, name: stored.setdefault(name, keep(df, name)))
+    lines = [{"fight_link": f"/f/{i % 7}", "name_1": "Ana", "name_2": "Bo", "details": f"d{i if i % 7 == 2 else 0}"} for i in range(20)]
+    scraped, archive = frame(spark, [], SCRAPED_COLUMNS), frame(spark, lines)
+    got = fight_master(scraped, archive)
+    assert stored["archived-fights"].columns == ["url_key", "agreed", "pair"]
+    stored.clear()
+    assert Counter(map(tuple, fight_master(scraped, archive, max_broadcast_fights=0).collect())) == Counter(map(tuple, got.collect()))
