@@ -36,6 +36,26 @@ def unpack_numbers(value: bytes) -> np.ndarray:
     return numbers
 
 
+def pack_columns(*columns: np.ndarray) -> bytes:
+    """Equally long columns of whole numbers from 0 on as one value, small when most of them are or come in long runs."""
+    numbers = np.stack([c.astype("<u8") for c in columns])
+    # All first bytes of a column, then all second ones and so on, each compressed by itself.
+    planes = numbers.view(np.uint8).reshape(-1, numbers.shape[1], 8).swapaxes(1, 2).reshape(-1, numbers.shape[1])
+    found = [zstandard.compress(p.tobytes()) if p.any() else b"" for p in planes]
+    return np.array([numbers.shape[1], *map(len, found)], "<u4").tobytes() + b"".join(found)
+
+
+def unpack_columns(value: bytes, columns: int) -> np.ndarray:
+    """The columns as rows of one array."""
+    count, *sizes = np.frombuffer(value, "<u4", 1 + 8 * columns).tolist()
+    planes, at = np.zeros((8 * columns, count), np.uint8), 4 + 32 * columns
+    for plane, size in zip(planes, sizes):
+        if size:
+            plane[:] = np.frombuffer(zstandard.decompress(value[at : at + size]), np.uint8)
+            at += size
+    return np.ascontiguousarray(planes.reshape(columns, 8, count).swapaxes(1, 2)).view("<u8")[:, :, 0]
+
+
 def pack_words(words: list[str]) -> bytes:
     """A list of words as one value."""
     found = pa.array(words, pa.large_string())

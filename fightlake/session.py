@@ -12,6 +12,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's checkpoint folder; set one only for a local session."""
@@ -39,11 +41,20 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write `df` as a parquet table under the checkpoint folder and read it back.
 
     Cuts lineage: later stages read the written files, and a lost executor
-    costs a re-read, not a recomputation of everything before.
+    costs a re-read, not a recomputation of everything before. The shuffle
+    files of the write are of no more use then, and Spark removes them.
     """
     spark = df.sparkSession
     path = scratch_path(spark, name)
-    df.write.parquet(path)
+    before = spark.conf.get(SHUFFLE_CLEANUP, None)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        if before is None:
+            spark.conf.unset(SHUFFLE_CLEANUP)
+        else:
+            spark.conf.set(SHUFFLE_CLEANUP, before)
     return spark.read.parquet(path)
 
 

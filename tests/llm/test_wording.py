@@ -1,11 +1,15 @@
 """Word perplexity against the same model computed over plain lists."""
 
+import tracemalloc
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
 
 from fightlake.llm import wording
+from fightlake.llm.packed import pack_numbers
+from fightlake.session import materialize
 
 
 def pairs_of(text):
@@ -60,3 +64,25 @@ def test_without_trusted_text_there_is_no_perplexity(spark):
     for rows in (docs, docs.limit(0)):
         got = wording.word_perplexity(rows, spark.createDataFrame([], "id long")).collect()
         assert len(got) == rows.count() and all(r.word_perplexity is None for r in got)
+
+
+def test_a_task_holds_little_more_than_its_block():
+    # Made-up text in which nearly every pair of words is new.
+    rng = np.random.default_rng(2)
+    words = np.append(wording._MARK, rng.integers(1, 1 << 63, 200_000, np.uint64))
+    codes = np.append(0, rng.integers(1, len(words), 2_000_000))
+    row = {"block": 0, "ids": [2], "words": words.tobytes(), "codes": pack_numbers(codes), "trusted": [2]}
+    tracemalloc.start()
+    block = wording._Block(row)
+    sent = wording._messages(0, block.keys, [np.ones(len(block.keys), int)], 50)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(block.keys) > 1_900_000 and peak < 60 * len(codes)
+    assert sent.nbytes < 6 * len(block.keys)
+
+
+def test_finished_steps_leave_no_shuffle_files(spark):
+    folder = Path(spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()[0])
+    before = set(folder.rglob("shuffle_*.data"))
+    materialize(spark.range(1_000_000).repartition(3), "rows")
+    assert not set(folder.rglob("shuffle_*.data")) - before
